@@ -85,3 +85,8 @@ def summary(conf: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
         F.when(rows > 0, F.col("hits") / rows).alias("accuracy"),
         F.when(rows > 0, F.col("wf1") / rows).alias("f1"),
     )
+
+
+def correct_rows(df: DataFrame, true_col: str = "true", pred_col: str = "predicted") -> DataFrame:
+    """Rows whose prediction equals the true value exactly (case matters)."""
+    return df.where(F.col(true_col) == F.col(pred_col))

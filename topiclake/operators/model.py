@@ -4,8 +4,9 @@
 cannot drift apart:
 
 * a ``PipelineModel`` from text to tag: tokenizer, stop-word remover, count
-  vectorizer over the chosen vocabulary, IDF weights, multinomial logistic
-  regression and the decoder from label index back to tag;
+  vectorizer over the chosen vocabulary, IDF weights, a slicer that drops the
+  always-zero (weight 0) columns, multinomial logistic regression and the
+  decoder from label index back to tag;
 * the label index (tags by descending training frequency, ties by tag),
   saved next to the pipeline, plus its per-tag counts;
 * the text-cleaning settings the model was trained with.
@@ -28,7 +29,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import IDF, IndexToString, StringIndexerModel, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,22 @@ class TrainParams:
         return json.dumps(self.__dict__, sort_keys=True)
 
 
+def informative_columns(idf) -> VectorSlicer:
+    """Keep only the TF-IDF columns whose IDF weight is not zero.
+
+    Terms below the minimum document frequency get weight 0, so their TF-IDF
+    value is 0 in every row and they cannot change a prediction. Slicing them
+    out before the classifier gives the same scores with a smaller
+    coefficient matrix (classes x informative terms), which is what the
+    optimiser moves and broadcasts on every iteration.
+    """
+    weights = idf.idf.toArray()
+    keep = [int(i) for i, w in enumerate(weights) if w != 0.0]
+    if not keep:
+        keep = list(range(len(weights)))
+    return VectorSlicer(inputCol="weighted", outputCol="features", indices=keep)
+
+
 @dataclass
 class TopicModel:
     pipeline: PipelineModel
@@ -81,9 +98,10 @@ class TopicModel:
             counts = feat.label_counts(rows).persist(StorageLevel.MEMORY_AND_DISK)
             labels = [r.tag for r in counts.orderBy("label").collect()]
             rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-            idf = IDF(inputCol="tf", outputCol="features", minDocFreq=params.min_doc_freq).fit(rows)
+            idf = IDF(inputCol="tf", outputCol="weighted", minDocFreq=params.min_doc_freq).fit(rows)
+            slicer = informative_columns(idf)
             train_indexer = StringIndexerModel.from_labels(labels, inputCol="tag", outputCol="label")
-            labeled = train_indexer.transform(idf.transform(rows)).select("features", "label")
+            labeled = train_indexer.transform(slicer.transform(idf.transform(rows))).select("features", "label")
             lr = LogisticRegression(
                 featuresCol="features",
                 labelCol="label",
@@ -99,7 +117,7 @@ class TopicModel:
             terms.unpersist()
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=labels)
         pipeline = PipelineModel(
-            stages=[feat.tokenizer(), feat.stopword_remover(), cv, idf, lr, decoder]
+            stages=[feat.tokenizer(), feat.stopword_remover(), cv, idf, slicer, lr, decoder]
         )
         return cls(pipeline=pipeline, labels=labels, label_counts=counts, params=params)
 
@@ -114,7 +132,7 @@ class TopicModel:
         out = self.pipeline.transform(src)
         probs = vector_to_array(F.col("probability"))
         out = out.withColumn("confidence", F.element_at(probs, F.col("prediction").cast("int") + 1))
-        return out.drop("tokens", "filtered", "tf", "features")
+        return out.drop("tokens", "filtered", "tf", "weighted", "features")
 
     def label_index(self) -> StringIndexerModel:
         return feat.label_indexer(self.labels)

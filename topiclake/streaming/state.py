@@ -1,0 +1,86 @@
+"""Per-post stream state: keep one chosen row per id and report what changed.
+
+``applyInPandasWithState`` keeps, for each post id, the order key of the row
+currently chosen for the post (the newest version, or the earliest delivery)
+and the group that row counts in. Each micro-batch emits one row per id whose
+chosen row changed, carrying the new row and the previous group, so sinks can
+move a count from the old group to the new one. Rows that lose to the stored
+one emit nothing, which makes the result independent of arrival order and
+batch sizes.
+
+Rows of one id arrive in Arrow-sized chunks; only the best row so far is
+kept, so memory per id does not grow with the number of its rows.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+NEWEST = "newest"
+EARLIEST = "earliest"
+
+STATE_SCHEMA = "o1 long, o2 long, o3 long, grp string"
+
+# The state functions travel to executors by value, so Python workers need
+# numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _micros(s: pd.Series) -> np.ndarray:
+    return pd.to_datetime(s, utc=True).astype("int64").to_numpy() // 1000
+
+
+def _rank_columns(pdf: pd.DataFrame, order: str) -> np.ndarray:
+    """Order keys as an (n, 3) integer array; larger rows win."""
+    landed = _micros(pdf["landed_at"])
+    if order == NEWEST:
+        edit = pd.to_datetime(pdf["LastEditDate"])
+        edited = edit.notna().to_numpy().astype("int64")
+        days = np.where(edited == 1, edit.fillna(pd.Timestamp(0)).astype("int64").to_numpy() // 86_400_000_000_000, 0)
+        return np.stack([edited, days, landed], axis=1)
+    zeros = np.zeros(len(pdf), dtype="int64")
+    return np.stack([zeros, zeros, -landed], axis=1)
+
+
+def make_chooser(order: str, emit_columns: list[str], group_col: str) -> Callable:
+    """Build the ``applyInPandasWithState`` function.
+
+    ``order`` is :data:`NEWEST` (latest ``LastEditDate``, null earliest, then
+    latest ``landed_at``) or :data:`EARLIEST` (earliest ``landed_at``).
+    ``group_col`` holds the group (a string, or null for none) the chosen row
+    counts in. Output: ``emit_columns`` of the chosen row plus ``old_group``.
+    """
+
+    def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        best_row = None
+        best_rank = None
+        for pdf in chunks:
+            if pdf.empty:
+                continue
+            ranks = _rank_columns(pdf, order)
+            i = int(np.lexsort((ranks[:, 2], ranks[:, 1], ranks[:, 0]))[-1])
+            r = tuple(int(v) for v in ranks[i])
+            if best_rank is None or r > best_rank:
+                best_rank, best_row = r, pdf.iloc[i]
+        if best_row is None:
+            return
+        old_group = None
+        if state.exists:
+            s = state.get
+            stored = (int(s[0]), int(s[1]), int(s[2]))
+            if best_rank <= stored:
+                return
+            old_group = s[3]
+        group = best_row[group_col]
+        group = None if pd.isna(group) else str(group)
+        state.update((best_rank[0], best_rank[1], best_rank[2], group))
+        out = {c: [best_row[c]] for c in emit_columns}
+        out["old_group"] = [old_group]
+        yield pd.DataFrame(out)
+
+    return fn
