@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -102,11 +103,17 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
 def copy_file_over(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file onto ``target``, replacing the target's content in place."""
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     sfs, sp = _fs(spark, source)
-    tfs, tp = _fs(spark, target)
-    jvm.org.apache.hadoop.fs.FileUtil.copy(
-        sfs, sp, tfs, tp, False, True, spark.sparkContext._jsc.hadoopConfiguration()
-    )
+    tp = jvm.org.apache.hadoop.fs.Path(target)
+    # A private (uncached) instance, so that switching off the checksum side
+    # file of checksummed local file systems affects this copy only.
+    tfs = jvm.org.apache.hadoop.fs.FileSystem.newInstance(tp.toUri(), conf)
+    try:
+        tfs.setWriteChecksum(False)
+        jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, sp, tfs, tp, False, True, conf)
+    finally:
+        tfs.close()
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
@@ -118,6 +125,4 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 def new_run_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """A fresh, unique folder name below ``parent`` for one run's scratch output."""
-    import uuid
-
     return f"{parent.rstrip('/')}/_{prefix}-{uuid.uuid4().hex[:12]}"
