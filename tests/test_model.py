@@ -132,3 +132,17 @@ def test_topic_tag_agreement_laws(spark, sf001, trained):
 def test_topic_counts_ignore_null_topics(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "topic string")
     assert {r.topic: r.qty for r in scoring.topic_counts(df).collect()} == {"a": 2, "b": 1}
+
+
+def test_label_caps_keep_the_most_frequent_tags(spark):
+    # A made-up corpus: three tags with 6, 4 and 2 one-word posts.
+    rows = [(i, f"word{tag}", [(0, tag)]) for i, tag in enumerate(["a"] * 6 + ["b"] * 4 + ["c"] * 2)]
+    docs = spark.createDataFrame(rows, "id long, text string, tags array<struct<pos:int, tag:string>>")
+    from topiclake.operators.model import TrainParams
+
+    capped = TopicModel.fit(docs, TrainParams(max_iter=10, min_doc_freq=1, max_labels=2))
+    assert capped.labels == ["a", "b"]
+    floor = TopicModel.fit(docs, TrainParams(max_iter=10, min_doc_freq=1, min_label_count=3))
+    assert floor.labels == ["a", "b"]
+    predicted = {r.text: r.predicted_tag for r in floor.transform(docs.select("text").distinct()).collect()}
+    assert predicted["worda"] == "a" and predicted["wordb"] == "b"

@@ -50,6 +50,12 @@ class TrainParams:
     tol: float = 1e-6
     standardization: bool = True
     strict_letters: bool = False
+    # Optional caps on the classes the classifier learns (off by default). The
+    # coefficient matrix is classes x terms, so a forum with tens of thousands
+    # of tags can keep only its most frequent ones; examples of other tags are
+    # left out of the classifier's training rows (not of the vocabulary or IDF).
+    max_labels: int | None = None
+    min_label_count: int = 1
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
@@ -95,12 +101,19 @@ class TopicModel:
             rows = cv.transform(terms).select("id", "tf", F.explode("tags").alias("ex")).select(
                 "id", "tf", F.col("ex.tag").alias("tag")
             )
-            counts = feat.label_counts(rows).persist(StorageLevel.MEMORY_AND_DISK)
+            counts = feat.label_counts(rows)
+            if params.min_label_count > 1:
+                counts = counts.where(F.col("count") >= params.min_label_count)
+            if params.max_labels is not None:
+                counts = counts.where(F.col("label") < params.max_labels)
+            counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
             labels = [r.tag for r in counts.orderBy("label").collect()]
             rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
             idf = IDF(inputCol="tf", outputCol="weighted", minDocFreq=params.min_doc_freq).fit(rows)
             slicer = informative_columns(idf)
-            train_indexer = StringIndexerModel.from_labels(labels, inputCol="tag", outputCol="label")
+            train_indexer = StringIndexerModel.from_labels(
+                labels, inputCol="tag", outputCol="label", handleInvalid="skip"
+            )
             labeled = train_indexer.transform(slicer.transform(idf.transform(rows))).select("features", "label")
             lr = LogisticRegression(
                 featuresCol="features",

@@ -74,13 +74,21 @@ def delivery_summary(posts: DataFrame) -> DataFrame:
 
     A file's time is the earliest ``landed_at`` of its rows. An id of a file is
     *seen* when some file with an earlier time also holds it, else *new*.
+
+    Rows that agree on ``(id, landed_at)`` are copies of one another, so
+    repeats are counted on that narrow key: only ``source_file, id,
+    landed_at`` are read and shuffled, never the post text.
     """
-    files = posts.groupBy("source_file").agg(
-        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows")
+    keys = posts.groupBy("source_file", "id", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    files = keys.groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
     )
-    distinct_per_file = posts.dropDuplicates().groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    file_ids = posts.select("source_file", "id").distinct().join(
-        files.select("source_file", F.col("landed_at").alias("file_time")), "source_file"
+    file_ids = (
+        keys.select("source_file", "id")
+        .distinct()
+        .join(files.select("source_file", F.col("landed_at").alias("file_time")), "source_file")
     )
     first_seen = file_ids.groupBy("id").agg(F.min("file_time").alias("first_time"))
     id_status = (
@@ -91,15 +99,11 @@ def delivery_summary(posts: DataFrame) -> DataFrame:
             F.count(F.when(F.col("file_time") > F.col("first_time"), 1)).alias("seen_ids"),
         )
     )
-    return (
-        files.join(distinct_per_file, "source_file")
-        .join(id_status, "source_file")
-        .select(
-            "source_file",
-            "landed_at",
-            "rows",
-            (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-            "new_ids",
-            "seen_ids",
-        )
+    return files.join(id_status, "source_file").select(
+        "source_file",
+        "landed_at",
+        F.col("rows").cast("long").alias("rows"),
+        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
+        "new_ids",
+        "seen_ids",
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from topiclake import schemas, storage
 from topiclake.functions.text import clean_body, distinct_tag_names, model_text, parse_tags, strip_html
 from topiclake.operators import features as feat
-from topiclake.operators import metrics, quality, sketches
+from topiclake.operators import activity, metrics, quality, sketches
 from topiclake.operators.joins import bounded_broadcast
 from topiclake.operators.model import ModelStore, TopicModel, TrainParams
 from topiclake.operators.posts import (
@@ -131,12 +131,15 @@ def daily_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def posts_per_type(spark: SparkSession, root: str) -> DataFrame:
     """Current posts and null bodies per post type, unknown and missing types included."""
-    current = current_versions(posts_table(spark, root), ["PostTypeId", "Body", "LastEditDate", "landed_at"])
+    flagged = posts_table(spark, root).select(
+        "id", "PostTypeId", "LastEditDate", "landed_at", F.col("Body").isNull().alias("null_body")
+    )
+    current = current_versions(flagged, ["PostTypeId", "null_body", "LastEditDate", "landed_at"])
     types = post_types_table(spark, root).select(F.col("id").alias("_tid"), "Type")
     joined = current.join(bounded_broadcast(types), current["PostTypeId"] == F.col("_tid"), "left")
     return joined.groupBy("PostTypeId", "Type").agg(
         F.count(F.lit(1)).alias("posts"),
-        F.count(F.when(F.col("Body").isNull(), 1)).alias("null_bodies"),
+        F.count(F.when(F.col("null_body"), 1)).alias("null_bodies"),
     )
 
 
@@ -154,8 +157,8 @@ def _distinct_versions(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 def question_posts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct delivered rows of questions with the type name attached."""
-    typed = attach_type(distinct_rows(posts_table(spark, root)), post_types_table(spark, root))
-    return typed.where(F.col("Type") == F.lit("Question"))
+    typed = attach_type(posts_table(spark, root), post_types_table(spark, root))
+    return distinct_rows(typed.where(F.col("Type") == F.lit("Question")))
 
 
 def strip_html_bodies(spark: SparkSession, root: str) -> DataFrame:
@@ -220,6 +223,16 @@ def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return tag_pairs(current_question_rows(spark, root, TAG_COLUMNS))
 
 
+def user_tag_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per author and tag: current questions asked and answers given."""
+    return activity.user_tag_activity(posts_table(spark, root), post_types_table(spark, root))
+
+
+def answer_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag: accepted answers found, answered within a week, mean, median and max days."""
+    return activity.answer_latency(posts_table(spark, root), post_types_table(spark, root))
+
+
 # Training examples and features --------------------------------------------------------
 
 
