@@ -13,7 +13,7 @@ from topiclake.functions.text import distinct_tag_names, parse_tags
 def tag_rows(questions: DataFrame) -> DataFrame:
     """One row per question and tag-list position: ``id, pos, tag``.
 
-    Uses the source's parsing (:func:`parse_tags`): null Tags give no row, an
+    Uses the packed-string parsing of :func:`parse_tags`: null Tags give no row, an
     empty Tags string gives one row with tag ``''``, repeats stay.
     """
     return questions.select("id", F.posexplode(parse_tags("Tags")).alias("pos", "tag")).select(
