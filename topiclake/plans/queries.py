@@ -259,7 +259,7 @@ def vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def term_count_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Raw vocabulary-term counts per training row, as sparse entries."""
-    docs = train_documents_with_terms(spark, root).persist()
+    docs = train_documents_with_terms(spark, root)
     counts = feat.document_term_counts(docs, feat.vocabulary(docs))
     rows = training.explode_examples(docs.select("id", "tags")).select("id", "pos")
     return rows.join(counts, "id").select("id", "pos", "term", "count")
@@ -267,14 +267,14 @@ def term_count_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, root: str) -> DataFrame:
     """Document frequency and IDF weight of every vocabulary term."""
-    docs = train_documents_with_terms(spark, root).persist()
+    docs = train_documents_with_terms(spark, root)
     return feat.idf_weights(docs, feat.vocabulary(docs))
 
 
 def tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF entries per training row: count times the term's weight."""
-    docs = train_documents_with_terms(spark, root).persist()
-    vocab = feat.vocabulary(docs).persist()
+    docs = train_documents_with_terms(spark, root)
+    vocab = feat.vocabulary(docs)
     weights = feat.idf_weights(docs, vocab).select("term", "weight")
     counts = feat.document_term_counts(docs, vocab)
     rows = training.explode_examples(docs.select("id", "tags")).select("id", "pos")

@@ -71,10 +71,16 @@ def train(
     ``store`` (when given) only after it was fitted and written completely.
     """
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    model = TopicModel.fit(docs.where(F.col("split") == "train"), params)
-    if store is not None:
-        store.publish(model)
-    return model, evaluate(model, docs)
+    try:
+        model = TopicModel.fit(docs.where(F.col("split") == "train"), params)
+        if store is not None:
+            store.publish(model)
+        # Two rows: computed now, so the cached documents can be released.
+        evaluation = evaluate(model, docs)
+        rows = evaluation.collect()
+    finally:
+        docs.unpersist()
+    return model, docs.sparkSession.createDataFrame(rows, evaluation.schema)
 
 
 def predict_documents(model: TopicModel, docs: DataFrame) -> DataFrame:
