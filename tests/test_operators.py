@@ -137,3 +137,36 @@ def test_conform_nulls_values_outside_the_target_range(spark):
     row = conform(df).first()
     assert row.id == 3 and row.ParentId is None and row.Body == "x"
     assert [f.name for f in conform(df).schema.fields] == schemas.POSTS_DECLARED.fieldNames()
+
+
+def test_conform_truncates_or_fails_when_asked(spark):
+    df = spark.createDataFrame([(3.9, "x")], "id double, Tags string")
+    assert conform(df).first().id == 3
+    with pytest.raises(Exception):
+        conform(df, allow_truncation=False).collect()
+    text = spark.createDataFrame([("12",), ("x",)], "id string")
+    assert [r.id for r in conform(text).collect()] == [12, None]
+
+
+def test_report_helpers(spark):
+    from topiclake.operators.report import preview, project, row_count, sort_topics, top_topics
+
+    counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 7)], "topic string, qty long")
+    assert row_count(counts).first().n == 3
+    assert preview(counts, 2).count() == 2
+    assert project(counts, {"topic": "tag"}).columns == ["tag"]
+    assert [r.topic for r in sort_topics(counts).collect()] == ["c", "a", "b"]
+    assert [(r["rank"], r.topic) for r in top_topics(counts, 2).collect()] == [(1, "c"), (2, "a")]
+
+
+def test_keyed_split_keeps_posts_whole(spark):
+    from topiclake.functions import train_test_split
+
+    rows = spark.createDataFrame([(i // 3, i) for i in range(3000)], "id long, pos long")
+    train, test = train_test_split(rows)
+    assert train.count() + test.count() == 3000
+    assert not set(r.id for r in train.select("id").distinct().collect()) & set(
+        r.id for r in test.select("id").distinct().collect()
+    )
+    r_train, r_test = train_test_split(rows, key=None)
+    assert r_train.count() + r_test.count() == 3000

@@ -1,6 +1,6 @@
 """Column-level building blocks: text cleaning, tag parsing and the split hash."""
 
-from topiclake.functions.split import split_bucket, split_side
+from topiclake.functions.split import split_bucket, split_side, train_test_split
 from topiclake.functions.text import (
     clean_body,
     clean_text,
@@ -29,4 +29,5 @@ __all__ = [
     "strip_html",
     "strip_urls",
     "tag_names",
+    "train_test_split",
 ]

@@ -26,6 +26,31 @@ def split_bucket(id_col: Column | str, seed: int = SEED, buckets: int = BUCKETS)
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(buckets))
 
 
+def train_test_split(
+    df,
+    key: str | None = "id",
+    test_fraction: float = TEST_BUCKETS / BUCKETS,
+    seed: int = SEED,
+    buckets: int = BUCKETS,
+):
+    """``(train, test)`` DataFrames.
+
+    With ``key`` the side is a function of the key alone (every row of a post
+    on one side, independent of partitioning); the test side takes the last
+    ``round(test_fraction * buckets)`` hash buckets. With ``key=None`` rows
+    are split at random with ``randomSplit``, which depends on partitioning.
+    """
+    if key is None:
+        train, test = df.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+        return train, test
+    side = split_side(key, seed, buckets, max(1, round(test_fraction * buckets)))
+    tagged = df.withColumn("_side", side)
+    return (
+        tagged.where(tagged["_side"] == "train").drop("_side"),
+        tagged.where(tagged["_side"] == "test").drop("_side"),
+    )
+
+
 def split_side(
     id_col: Column | str,
     seed: int = SEED,

@@ -84,23 +84,35 @@ def with_body(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("Body").isNotNull())
 
 
-def conform(df: DataFrame, schema: T.StructType = POSTS_DECLARED) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType = POSTS_DECLARED, allow_truncation: bool = True) -> DataFrame:
     """Convert columns to ``schema``'s types, matching them by name.
 
     One ``select`` of ``try_cast`` per column, in the schema's order: a value
     that does not fit the target type (such as a 64-bit id above the 32-bit
-    range) becomes null instead of failing the copy or wrapping around.
-    Columns missing from ``df`` come out as typed nulls.
+    range, or text that is not a number) becomes null instead of failing the
+    copy or wrapping around; fractions and times are truncated. With
+    ``allow_truncation=False`` any such lossy conversion fails the job
+    instead. Booleans converted to text become ``true``/``false``. Columns
+    missing from ``df`` come out as typed nulls.
     """
     present = set(df.columns)
     out = []
     for field in schema.fields:
-        if field.name in present:
-            src = F.col(field.name)
-            same = df.schema[field.name].dataType == field.dataType
-            out.append((src if same else src.try_cast(field.dataType)).alias(field.name))
-        else:
+        if field.name not in present:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        src = F.col(field.name)
+        source_type = df.schema[field.name].dataType
+        if source_type == field.dataType:
+            out.append(src.alias(field.name))
+            continue
+        converted = src.try_cast(field.dataType)
+        if not allow_truncation:
+            lossy = src.isNotNull() & (converted.isNull() | (converted.cast(source_type) != src))
+            converted = F.when(
+                lossy, F.raise_error(F.concat(F.lit(f"lossy conversion of {field.name}: "), src.cast("string")))
+            ).otherwise(converted)
+        out.append(converted.alias(field.name))
     return df.select(*out)
 
 

@@ -1,0 +1,36 @@
+"""Small relational helpers used by reports: renaming, counting, previews and rankings."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topiclake.operators.tags import top_ranked
+
+
+def project(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep the columns named in ``mapping`` and rename each to its value,
+    such as ``{"Body": "text", "Tags": "Tags"}``."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row ``n``: the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+def preview(df: DataFrame, n: int = 100) -> DataFrame:
+    """The first ``n`` rows in the input's own order, without sorting."""
+    return df.limit(n)
+
+
+def sort_topics(counts: DataFrame) -> DataFrame:
+    """Topic counts ordered by ``qty`` descending, ties by topic."""
+    return counts.orderBy(F.col("qty").desc(), F.col("topic").asc())
+
+
+def top_topics(counts: DataFrame, k: int = 5) -> DataFrame:
+    """``rank, topic, qty`` for the ``k`` most frequent topics, ties by topic."""
+    return top_ranked(counts, k, [F.col("qty").desc(), F.col("topic").asc()])

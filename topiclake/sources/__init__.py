@@ -1,6 +1,6 @@
 """Readers and writers: Parquet tables and trees, delimited text, JDBC and lake sinks."""
 
-from topiclake.sources.delimited import read_csv, read_delimited, write_delimited
+from topiclake.sources.delimited import read_csv, read_delimited, write_csv, write_delimited
 from topiclake.sources.jdbc import read_table as read_jdbc_table
 from topiclake.sources.lake import checkpoint_table, publish_single_csv, read_single_csv, write_parquet
 from topiclake.sources.tables import read_parquet, read_parquet_tree, read_table
@@ -15,6 +15,7 @@ __all__ = [
     "read_parquet_tree",
     "read_single_csv",
     "read_table",
+    "write_csv",
     "write_delimited",
     "write_parquet",
 ]
