@@ -62,3 +62,12 @@ def test_validate_posts_writes_valid_and_quarantine(spark, odd):
     assert os.path.isdir(f"{path}/valid=true") and os.path.isdir(f"{path}/valid=false")
     bad = checked.where("NOT valid").collect()
     assert bad and all(r.reasons for r in bad)
+
+
+def test_weekly_retrain_reruns_to_the_same_evaluation(spark, sf0001):
+    first = sorted(map(tuple, queries.weekly_retrain(spark, sf0001).collect()))
+    second = sorted(map(tuple, queries.weekly_retrain(spark, sf0001).collect()))
+    assert [r[0] for r in first] == ["test", "train"]
+    assert [r[:2] for r in first] == [r[:2] for r in second]
+    for a, b in zip(first, second):
+        assert abs(a[2] - b[2]) < 1e-9

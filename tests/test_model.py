@@ -146,3 +146,35 @@ def test_label_caps_keep_the_most_frequent_tags(spark):
     assert floor.labels == ["a", "b"]
     predicted = {r.text: r.predicted_tag for r in floor.transform(docs.select("text").distinct()).collect()}
     assert predicted["worda"] == "a" and predicted["wordb"] == "b"
+
+
+def test_holdout_per_class_metrics_match_brute_force(spark, sf001, trained):
+    rows = queries.predict_holdout(spark, sf001).select("tag", "predicted_tag").collect()
+    got = {r.tag: r for r in queries.holdout_per_class_metrics(spark, sf001).collect()}
+    tags = {r.tag for r in rows} | {r.predicted_tag for r in rows}
+    assert set(got) == tags
+    for t in tags:
+        support = sum(r.tag == t for r in rows)
+        predicted = sum(r.predicted_tag == t for r in rows)
+        correct = sum(r.tag == t and r.predicted_tag == t for r in rows)
+        g = got[t]
+        assert (g.support, g.predicted, g.correct) == (support, predicted, correct)
+        p = correct / predicted if predicted else 0.0
+        r_ = correct / support if support else 0.0
+        assert g.precision == pytest.approx(p) and g.recall == pytest.approx(r_)
+        assert g.f1 == pytest.approx(2 * p * r_ / (p + r_) if p + r_ else 0.0)
+    assert sum(g.support for g in got.values()) == len(rows) == sum(g.predicted for g in got.values())
+
+
+def test_failed_publish_keeps_the_served_model(spark, trained, scratch, monkeypatch):
+    model, _ = trained
+    store = ModelStore(spark, f"{scratch}/models")
+    first = store.publish(model)
+
+    def broken_save(self, path):
+        raise OSError("storage unavailable")
+
+    monkeypatch.setattr(TopicModel, "save", broken_save)
+    with pytest.raises(OSError):
+        store.publish(model)
+    assert store.current_path() == first
