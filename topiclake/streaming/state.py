@@ -31,17 +31,28 @@ STATE_SCHEMA = "o1 long, o2 long, o3 long, grp string"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _micros(s: pd.Series) -> np.ndarray:
-    return pd.to_datetime(s, utc=True).astype("int64").to_numpy() // 1000
+def order_columns():
+    """The integer order-key columns the state functions read, computed on the JVM.
+
+    ``landed_us`` is ``landed_at`` in microseconds since the epoch and
+    ``edit_day`` is ``LastEditDate`` in days since the epoch (null when
+    unedited), so ordering never depends on the session time zone.
+    """
+    from pyspark.sql import functions as F
+
+    return [
+        F.unix_micros("landed_at").alias("landed_us"),
+        F.unix_date("LastEditDate").cast("long").alias("edit_day"),
+    ]
 
 
 def _rank_columns(pdf: pd.DataFrame, order: str) -> np.ndarray:
     """Order keys as an (n, 3) integer array; larger rows win."""
-    landed = _micros(pdf["landed_at"])
+    landed = pdf["landed_us"].to_numpy(dtype="int64")
     if order == NEWEST:
-        edit = pd.to_datetime(pdf["LastEditDate"])
+        edit = pdf["edit_day"]
         edited = edit.notna().to_numpy().astype("int64")
-        days = np.where(edited == 1, edit.fillna(pd.Timestamp(0)).astype("int64").to_numpy() // 86_400_000_000_000, 0)
+        days = edit.fillna(0).to_numpy(dtype="int64")
         return np.stack([edited, days, landed], axis=1)
     zeros = np.zeros(len(pdf), dtype="int64")
     return np.stack([zeros, zeros, -landed], axis=1)
@@ -51,8 +62,8 @@ def make_chooser(order: str, emit_columns: list[str], group_col: str) -> Callabl
     """Build the ``applyInPandasWithState`` function.
 
     ``order`` is :data:`NEWEST` (latest ``LastEditDate``, null earliest, then
-    latest ``landed_at``) or :data:`EARLIEST` (earliest ``landed_at``).
-    ``group_col`` holds the group (a string, or null for none) the chosen row
+    latest ``landed_at``) or :data:`EARLIEST` (earliest ``landed_at``); the
+    input carries the keys as :func:`order_columns`. ``group_col`` holds the group (a string, or null for none) the chosen row
     counts in. Output: ``emit_columns`` of the chosen row plus ``old_group``.
     """
 
