@@ -56,6 +56,8 @@ class TrainParams:
     # left out of the classifier's training rows (not of the vocabulary or IDF).
     max_labels: int | None = None
     min_label_count: int = 1
+    # Rows are multiplied with the coefficients in blocks of about this size.
+    block_size_mb: float = 4.0
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
@@ -115,6 +117,11 @@ class TopicModel:
                 labels, inputCol="tag", outputCol="label", handleInvalid="skip"
             )
             labeled = train_indexer.transform(slicer.transform(idf.transform(rows))).select("features", "label")
+            # Every partition returns a dense classes x terms gradient on every
+            # iteration, so more partitions than cores only add serialization.
+            cores = max(1, labeled.sparkSession.sparkContext.defaultParallelism)
+            if labeled.rdd.getNumPartitions() > cores:
+                labeled = labeled.coalesce(cores)
             lr = LogisticRegression(
                 featuresCol="features",
                 labelCol="label",
@@ -124,6 +131,7 @@ class TopicModel:
                 tol=params.tol,
                 standardization=params.standardization,
                 family="auto",
+                maxBlockSizeInMB=params.block_size_mb,
             ).fit(labeled)
             rows.unpersist()
         finally:
