@@ -83,3 +83,33 @@ def answer_latency(posts: DataFrame, post_types: DataFrame, accuracy: int = 10_0
         F.percentile_approx("days", 0.5, accuracy).cast("int").alias("median_days"),
         F.max("days").cast("int").alias("max_days"),
     )
+
+
+def unanswered_questions(posts: DataFrame, post_types: DataFrame) -> DataFrame:
+    """``tag, week, questions, unanswered`` per tag and creation week (Monday).
+
+    A current question is unanswered when no current answer names it as its
+    ``ParentId``. Answered question ids are reduced to distinct ids first (a
+    partial aggregate), so a question with very many answers contributes one
+    row to the join.
+    """
+    current = current_versions(posts, LINK_COLUMNS)
+    answered = (
+        of_type(current, post_types, ANSWER)
+        .where(F.col("ParentId").isNotNull())
+        .select(F.col("ParentId").alias("qid"))
+        .distinct()
+        .withColumn("has_answer", F.lit(True))
+    )
+    questions = of_type(current, post_types, QUESTION).select(
+        "id", "Tags", F.to_date(F.date_trunc("week", F.col("CreationDate"))).alias("week")
+    )
+    flagged = questions.join(answered, questions["id"] == answered["qid"], "left")
+    return (
+        flagged.select(F.explode(distinct_tag_names("Tags")).alias("tag"), "week", "has_answer")
+        .groupBy("tag", "week")
+        .agg(
+            F.count(F.lit(1)).alias("questions"),
+            F.count(F.when(F.col("has_answer").isNull(), 1)).alias("unanswered"),
+        )
+    )

@@ -233,6 +233,11 @@ def answer_latency(spark: SparkSession, root: str) -> DataFrame:
     return activity.answer_latency(posts_table(spark, root), post_types_table(spark, root))
 
 
+def unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag and creation week: current questions, and those with no answer present."""
+    return activity.unanswered_questions(posts_table(spark, root), post_types_table(spark, root))
+
+
 # Training examples and features --------------------------------------------------------
 
 
