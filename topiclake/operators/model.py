@@ -183,6 +183,12 @@ class TopicModel:
         return cls(pipeline=pipeline, labels=labels, label_counts=counts, params=params)
 
 
+# Loaded models by (application, version folder). A published version folder
+# is never rewritten, so a model loaded once can be reused by later jobs of the
+# same application.
+_LOADED: dict[tuple[str, str], TopicModel] = {}
+
+
 class ModelStore:
     """Versioned model folders under ``root`` with an atomic ``CURRENT`` pointer."""
 
@@ -210,7 +216,11 @@ class ModelStore:
         return path
 
     def load(self) -> TopicModel:
+        """The current model (loaded once per application and version)."""
         path = self.current_path()
         if path is None:
             raise FileNotFoundError(f"no model published under {self.root}")
-        return TopicModel.load(self.spark, path)
+        key = (self.spark.sparkContext.applicationId, path)
+        if key not in _LOADED:
+            _LOADED[key] = TopicModel.load(self.spark, path)
+        return _LOADED[key]
