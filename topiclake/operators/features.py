@@ -48,10 +48,23 @@ def add_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return stopword_remover().transform(tokenizer(text_col).transform(docs))
 
 
+def term_rows(docs: DataFrame, *keep, terms_col: str = "filtered", distinct: bool = False) -> DataFrame:
+    """One row per term occurrence (or distinct term) of each document: ``term`` plus ``keep``.
+
+    Uses an outer explode followed by a null check on the generated column,
+    which is the same as an inner explode for token arrays (they hold no
+    nulls). An inner explode would make the optimiser add a ``size(terms) > 0``
+    filter below the projection that computes the terms, running the
+    tokenizer and stop-word remover twice per document.
+    """
+    terms = F.array_distinct(F.col(terms_col)) if distinct else F.col(terms_col)
+    return docs.select(F.explode_outer(terms).alias("term"), *keep).where(F.col("term").isNotNull())
+
+
 def term_totals(docs: DataFrame, weight_col: str = "n_rows", terms_col: str = "filtered") -> DataFrame:
     """``term, count``: occurrences of each term, each document weighted by its example count."""
     return (
-        docs.select(F.explode(terms_col).alias("term"), F.col(weight_col).cast("long").alias("w"))
+        term_rows(docs, F.col(weight_col).cast("long").alias("w"), terms_col=terms_col)
         .groupBy("term")
         .agg(F.sum("w").alias("count"))
     )
@@ -74,7 +87,7 @@ def vocabulary(
 def document_frequency(docs: DataFrame, weight_col: str = "n_rows", terms_col: str = "filtered") -> DataFrame:
     """``term, df``: examples whose terms contain the term at least once."""
     return (
-        docs.select(F.explode(F.array_distinct(terms_col)).alias("term"), F.col(weight_col).cast("long").alias("w"))
+        term_rows(docs, F.col(weight_col).cast("long").alias("w"), terms_col=terms_col, distinct=True)
         .groupBy("term")
         .agg(F.sum("w").alias("df"))
     )
@@ -109,7 +122,7 @@ def document_term_counts(docs: DataFrame, vocab: DataFrame, terms_col: str = "fi
     """
     terms = F.broadcast(vocab.select("term"))
     return (
-        docs.select("id", F.explode(terms_col).alias("term"))
+        term_rows(docs, "id", terms_col=terms_col)
         .join(terms, "term", "left_semi")
         .groupBy("id", "term")
         .agg(F.count(F.lit(1)).alias("count"))

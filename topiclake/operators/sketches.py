@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topiclake.operators.features import term_rows
+
 DISTINCT_RSD = 0.01
 TRACKED_ITEMS = 100_000
 CANDIDATE_FACTOR = 4
@@ -24,7 +26,7 @@ CANDIDATE_FACTOR = 4
 
 def approx_distinct_terms(docs: DataFrame, terms_col: str = "filtered", rsd: float = DISTINCT_RSD) -> DataFrame:
     """One row ``terms``: estimated number of distinct terms (relative std. error ``rsd``)."""
-    return docs.select(F.explode(terms_col).alias("term")).agg(
+    return term_rows(docs, terms_col=terms_col).agg(
         F.approx_count_distinct("term", rsd).cast("double").alias("terms")
     )
 
@@ -43,9 +45,9 @@ def approx_top_terms(
     (``weight_col``). Candidates are the ``k * candidate_factor`` most frequent
     items of the merged sketches; their counts are then recomputed exactly.
     """
-    occurrences = docs.select(
-        F.explode(terms_col).alias("term"), F.col(weight_col).cast("int").alias("w")
-    ).where(F.col("term") != F.lit(""))
+    occurrences = term_rows(docs, F.col(weight_col).cast("int").alias("w"), terms_col=terms_col).where(
+        F.col("term") != F.lit("")
+    )
     replicated = occurrences.select("term", F.explode(F.array_repeat(F.lit(1), F.col("w"))).alias("_one"))
     n_candidates = k * candidate_factor
     sketch = replicated.agg(

@@ -304,7 +304,7 @@ def top_terms_per_tag(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent non-empty terms of each tag's examples."""
     docs = all_documents_with_terms(spark, root)
     per_doc = (
-        docs.select("id", F.explode("filtered").alias("term"))
+        feat.term_rows(docs, "id")
         .where(F.col("term") != F.lit(""))
         .groupBy("id", "term")
         .agg(F.count(F.lit(1)).alias("n"))
