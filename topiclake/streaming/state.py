@@ -50,11 +50,11 @@ def _rank_columns(pdf: pd.DataFrame, order: str) -> np.ndarray:
     """Order keys as an (n, 3) integer array; larger rows win."""
     landed = pdf["landed_us"].to_numpy(dtype="int64")
     if order == NEWEST:
-        edit = pdf["edit_day"]
-        edited = edit.notna().to_numpy().astype("int64")
-        days = edit.fillna(0).to_numpy(dtype="int64")
-        return np.stack([edited, days, landed], axis=1)
-    zeros = np.zeros(len(pdf), dtype="int64")
+        edit = pdf["edit_day"].to_numpy(dtype="float64", na_value=np.nan)
+        edited = ~np.isnan(edit)
+        days = np.where(edited, edit, 0).astype("int64")
+        return np.stack([edited.astype("int64"), days, landed], axis=1)
+    zeros = np.zeros(len(landed), dtype="int64")
     return np.stack([zeros, zeros, -landed], axis=1)
 
 
@@ -68,30 +68,30 @@ def make_chooser(order: str, emit_columns: list[str], group_col: str) -> Callabl
     """
 
     def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        best_row = None
+        best_pdf = None
+        best_i = -1
         best_rank = None
         for pdf in chunks:
             if pdf.empty:
                 continue
             ranks = _rank_columns(pdf, order)
-            i = int(np.lexsort((ranks[:, 2], ranks[:, 1], ranks[:, 0]))[-1])
-            r = tuple(int(v) for v in ranks[i])
+            i = int(np.lexsort((ranks[:, 2], ranks[:, 1], ranks[:, 0]))[-1]) if len(ranks) > 1 else 0
+            r = (int(ranks[i, 0]), int(ranks[i, 1]), int(ranks[i, 2]))
             if best_rank is None or r > best_rank:
-                best_rank, best_row = r, pdf.iloc[i]
-        if best_row is None:
+                best_rank, best_pdf, best_i = r, pdf, i
+        if best_pdf is None:
             return
         old_group = None
         if state.exists:
             s = state.get
-            stored = (int(s[0]), int(s[1]), int(s[2]))
-            if best_rank <= stored:
+            if best_rank <= (int(s[0]), int(s[1]), int(s[2])):
                 return
             old_group = s[3]
-        group = best_row[group_col]
+        group = best_pdf[group_col].iat[best_i]
         group = None if pd.isna(group) else str(group)
         state.update((best_rank[0], best_rank[1], best_rank[2], group))
-        out = {c: [best_row[c]] for c in emit_columns}
-        out["old_group"] = [old_group]
-        yield pd.DataFrame(out)
+        out = best_pdf[emit_columns].iloc[best_i : best_i + 1].reset_index(drop=True)
+        out["old_group"] = old_group
+        yield out
 
     return fn
