@@ -39,7 +39,7 @@ def test_publish_single_csv_leaves_exactly_one_file(spark, scratch):
     target = f"{scratch}/report/out.csv"
     os.makedirs(os.path.dirname(target))
     with open(target, "w") as f:
-        f.write("old report\n")
+        f.write("old report\n")  # a made-up earlier report to be replaced
     for _ in range(2):
         publish_single_csv(df.repartition(3), target, ["questions", "tag"])
     assert os.listdir(os.path.dirname(target)) == ["out.csv"]

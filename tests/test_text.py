@@ -15,6 +15,7 @@ def one(spark, expr, value, dtype="string"):
     return df.select(expr(F.col("v")).alias("r")).first()["r"]
 
 
+# All bodies, URLs and tag strings below are made up for the tests.
 @pytest.mark.parametrize(
     "body, expected",
     [
