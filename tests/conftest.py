@@ -35,8 +35,8 @@ def spark():
         .config("spark.driver.memory", "8g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="topiclake-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="topiclake-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

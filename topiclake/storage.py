@@ -5,8 +5,8 @@ checkpoints) live below one shared folder that every executor can reach. That
 folder is the session's ``spark.checkpoint.dir``: on a cluster it names shared
 storage (HDFS, object storage), so outputs and checkpoints survive the loss of
 any executor. Only when the setting is absent *and* Spark runs in local mode do
-we create a folder of our own and record it in the session, so that tests and
-laptop runs work; on a cluster an unset folder is an error.
+we create a folder of our own and make it the context's checkpoint directory,
+so that tests and laptop runs work; on a cluster an unset folder is an error.
 
 File operations go through Hadoop's ``FileSystem`` API on the JVM, so they work
 for every scheme Spark can write to, not only the local disk.
@@ -38,9 +38,11 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage that all executors can reach"
             )
+        # The setting is fixed once the session runs; record the folder as the
+        # context's checkpoint directory instead (read back above next time).
         root = tempfile.mkdtemp(prefix="topiclake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
