@@ -29,14 +29,12 @@ def user_tag_activity(posts: DataFrame, post_types: DataFrame) -> DataFrame:
     with very many answers joins to its tags once per answering author.
     """
     current = current_versions(posts, LINK_COLUMNS)
-    questions = of_type(current, post_types, QUESTION).select(
-        "id", "OwnerUserId", distinct_tag_names("Tags").alias("tags")
+    question_tags = of_type(current, post_types, QUESTION).select(
+        F.col("id").alias("qid"), "OwnerUserId", F.explode(distinct_tag_names("Tags")).alias("tag")
     )
-    question_tags = questions.select(F.col("id").alias("qid"), F.explode("tags").alias("tag"))
     asked = (
-        questions.where(F.col("OwnerUserId").isNotNull())
-        .select(F.col("OwnerUserId").alias("user_id"), F.explode("tags").alias("tag"))
-        .groupBy("user_id", "tag")
+        question_tags.where(F.col("OwnerUserId").isNotNull())
+        .groupBy(F.col("OwnerUserId").alias("user_id"), "tag")
         .agg(F.count(F.lit(1)).alias("questions"))
     )
     answered = (
@@ -44,7 +42,7 @@ def user_tag_activity(posts: DataFrame, post_types: DataFrame) -> DataFrame:
         .where(F.col("OwnerUserId").isNotNull() & F.col("ParentId").isNotNull())
         .groupBy(F.col("OwnerUserId").alias("user_id"), F.col("ParentId").alias("qid"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(question_tags, "qid")
+        .join(question_tags.select("qid", "tag"), "qid")
         .groupBy("user_id", "tag")
         .agg(F.sum("n").alias("answers"))
     )
