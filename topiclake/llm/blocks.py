@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes per block.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 
 PACKED = "part int, block int, rows binary"
 ANSWERS = "block int, rows binary"
