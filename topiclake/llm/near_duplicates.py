@@ -29,7 +29,7 @@ from topiclake.llm.textarrays import distinct_per_text, find_words, lower_ascii,
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Text bytes of candidates that one task compares.
-TASK_BYTES = 24 << 20
+TASK_BYTES = 12 << 20
 
 _HASHINGS, _BUCKETS, _MANTISSA = 4, 64, 10
 _EMPTY = np.uint16(0xFFFF)
@@ -114,7 +114,8 @@ def linked(texts: pa.ChunkedArray, ids: np.ndarray, groups: np.ndarray, size: in
     """For each document the smallest id that it is linked with, directly or through others of its group."""
     order = np.lexsort((ids, groups))
     ids, groups = ids[order], groups[order]
-    values, per_text = sets_of(*text_bytes(texts.take(pa.array(order))), size)
+    texts = pa.record_batch({"text": texts.take(pa.array(order)).combine_chunks()})
+    values, per_text = map(np.concatenate, zip(*(sets_of(*text_bytes(b.column("text")), size) for b in slices(iter([texts])))))
     regs = registers(values, per_text)
     codes = np.unique(values, return_inverse=True)[1]
     ends = np.r_[0, np.cumsum(per_text)]

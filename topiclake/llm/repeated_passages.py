@@ -155,7 +155,7 @@ def settle(table: pa.Table, answers: pa.Table, parts: int, length: int) -> pa.Ta
         told = verdicts[at]
         known = (told["key"] == runs.key) & (told["text"] == runs.text)
         doc = batch.column("doc_id").to_numpy()[runs.doc]
-        row = batch.column("row").to_numpy()[runs.doc]
+        row = batch.column("__row").to_numpy()[runs.doc]
         gone = known & (told["owner"] < doc)
         begin = runs.first - runs.offsets[runs.doc]
         spans.append(joined(row[gone], begin[gone], (runs.last - runs.first + begin)[gone] + length))
@@ -313,7 +313,7 @@ def clean(table: pa.Table, answers: pa.Table, whole_characters: bool, carry: tup
     out = []
     for batch in blocks.block_slices(table):
         data, offsets = text_bytes(batch.column("text"))
-        row = batch.column("row").to_numpy()
+        row = batch.column("__row").to_numpy()
         low, high = np.searchsorted(spans["row"], row, "left"), np.searchsorted(spans["row"], row, "right")
         text = np.repeat(np.arange(len(row)), high - low)
         mine = spans[np.arange(len(text)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[text]]
@@ -355,7 +355,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, whole_characters:
     """
     if not _ANCHOR <= length <= 500:
         raise ValueError(f"length must lie between {_ANCHOR} and 500 bytes")
-    row = F.xxhash64("doc_id", "text").alias("row")
+    row = F.xxhash64("doc_id", "text").alias("__row")
     docs, count = blocks.in_blocks(documents, "doc_id", "text", row, *carry)
     answers = blocks.ask(docs, lambda t: request(t, count, length), reply)
     sent = blocks.with_answers(docs, answers, lambda t, a: settle(t, a, count, length), SENT)
