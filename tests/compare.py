@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -11,6 +12,11 @@ import duckdb
 TABLES = ("posts", "post_types", "users")
 
 
+def data_dir(name: str) -> str:
+    """A folder of test tables below ``TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

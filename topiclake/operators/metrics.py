@@ -36,15 +36,14 @@ def per_class(conf: DataFrame, group_cols: Sequence[str] = (), tag_col: str = "t
     """
     g = list(group_cols)
     keys = [*g, tag_col]
-    support = conf.groupBy(*g, F.col("true").alias(tag_col)).agg(F.sum("n").alias("support"))
-    predicted = conf.groupBy(*g, F.col("predicted").alias(tag_col)).agg(F.sum("n").alias("predicted"))
-    correct = conf.where(F.col("true") == F.col("predicted")).select(
-        *g, F.col("true").alias(tag_col), F.col("n").alias("correct")
+    # Each cell counts once for its true class and once for its predicted class.
+    hit = F.when(F.col("true") == F.col("predicted"), F.col("n")).otherwise(F.lit(0))
+    sides = F.array(
+        F.struct(F.col("true").alias(tag_col), F.col("n").alias("support"), F.lit(0).cast("long").alias("predicted"), hit.alias("correct")),
+        F.struct(F.col("predicted").alias(tag_col), F.lit(0).cast("long").alias("support"), F.col("n").alias("predicted"), F.lit(0).cast("long").alias("correct")),
     )
-    joined = (
-        support.join(predicted, keys, "full_outer")
-        .join(correct, keys, "left")
-        .na.fill(0, ["support", "predicted", "correct"])
+    joined = conf.select(*g, F.explode(sides).alias("side")).select(*g, "side.*").groupBy(*keys).agg(
+        *(F.sum(c).alias(c) for c in ("support", "predicted", "correct"))
     )
     out = joined.select(
         *keys,

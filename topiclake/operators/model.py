@@ -4,9 +4,8 @@
 cannot drift apart:
 
 * a ``PipelineModel`` from text to tag: tokenizer, stop-word remover, count
-  vectorizer over the chosen vocabulary, IDF weights, a slicer that drops the
-  always-zero (weight 0) columns, multinomial logistic regression and the
-  decoder from label index back to tag;
+  vectorizer over the vocabulary terms that carry a weight, IDF weights,
+  multinomial logistic regression and the decoder from label index back to tag;
 * the label index (tags by descending training frequency, ties by tag),
   saved next to the pipeline, plus its per-tag counts;
 * the text-cleaning settings the model was trained with.
@@ -29,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, IndexToString, StringIndexerModel, VectorSlicer
+from pyspark.ml.feature import IDF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,20 +62,20 @@ class TrainParams:
         return json.dumps(self.__dict__, sort_keys=True)
 
 
-def informative_columns(idf) -> VectorSlicer:
-    """Keep only the TF-IDF columns whose IDF weight is not zero.
+#: Example rows per training task. Every task returns a dense gradient (classes x
+#: terms) on every iteration, so tasks should not be small.
+ROWS_PER_TASK = 5000
 
-    Terms below the minimum document frequency get weight 0, so their TF-IDF
-    value is 0 in every row and they cannot change a prediction. Slicing them
-    out before the classifier gives the same scores with a smaller
-    coefficient matrix (classes x informative terms), which is what the
-    optimiser moves and broadcasts on every iteration.
+
+def informative_terms(docs: DataFrame, vocab: DataFrame, min_doc_freq: int) -> list[str]:
+    """The vocabulary terms that reach the minimum document frequency, in vocabulary order.
+
+    All other terms have IDF weight 0 and cannot change a prediction; without them
+    the coefficient matrix that the optimiser moves on every iteration is smaller.
     """
-    weights = idf.idf.toArray()
-    keep = [int(i) for i, w in enumerate(weights) if w != 0.0]
-    if not keep:
-        keep = list(range(len(weights)))
-    return VectorSlicer(inputCol="weighted", outputCol="features", indices=keep)
+    frequent = feat.document_frequency(docs).where(F.col("df") >= min_doc_freq)
+    kept = [r.term for r in vocab.join(frequent, "term").orderBy("idx").collect()]
+    return kept or [r.term for r in vocab.orderBy("idx").collect()]
 
 
 @dataclass
@@ -97,8 +96,7 @@ class TopicModel:
         docs = docs.withColumn("n_rows", F.size("tags"))
         terms = feat.add_terms(docs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            vocab_df = feat.vocabulary(terms, params.vocab_size)
-            vocab = [r.term for r in vocab_df.orderBy("idx").collect()]
+            vocab = informative_terms(terms, feat.vocabulary(terms, params.vocab_size), params.min_doc_freq)
             cv = feat.count_vectorizer(vocab, output_col="tf")
             rows = cv.transform(terms).select("id", "tf", F.explode("tags").alias("ex")).select(
                 "id", "tf", F.col("ex.tag").alias("tag")
@@ -108,20 +106,15 @@ class TopicModel:
                 counts = counts.where(F.col("count") >= params.min_label_count)
             if params.max_labels is not None:
                 counts = counts.where(F.col("label") < params.max_labels)
-            counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-            labels = [r.tag for r in counts.orderBy("label").collect()]
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-            idf = IDF(inputCol="tf", outputCol="weighted", minDocFreq=params.min_doc_freq).fit(rows)
-            slicer = informative_columns(idf)
+            kept = counts.orderBy("label").collect()
+            labels = [r.tag for r in kept]
+            counts = counts.sparkSession.createDataFrame(kept, counts.schema)
+            idf = IDF(inputCol="tf", outputCol="features", minDocFreq=params.min_doc_freq).fit(rows)
             train_indexer = StringIndexerModel.from_labels(
                 labels, inputCol="tag", outputCol="label", handleInvalid="skip"
             )
-            labeled = train_indexer.transform(slicer.transform(idf.transform(rows))).select("features", "label")
-            # Every partition returns a dense classes x terms gradient on every
-            # iteration, so more partitions than cores only add serialization.
-            cores = max(1, labeled.sparkSession.sparkContext.defaultParallelism)
-            if labeled.rdd.getNumPartitions() > cores:
-                labeled = labeled.coalesce(cores)
+            labeled = train_indexer.transform(idf.transform(rows)).select("features", "label")
+            labeled = labeled.coalesce(max(1, sum(r["count"] for r in kept) // ROWS_PER_TASK))
             lr = LogisticRegression(
                 featuresCol="features",
                 labelCol="label",
@@ -133,12 +126,11 @@ class TopicModel:
                 family="auto",
                 maxBlockSizeInMB=params.block_size_mb,
             ).fit(labeled)
-            rows.unpersist()
         finally:
             terms.unpersist()
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=labels)
         pipeline = PipelineModel(
-            stages=[feat.tokenizer(), feat.stopword_remover(), cv, idf, slicer, lr, decoder]
+            stages=[feat.tokenizer(), feat.stopword_remover(), cv, idf, lr, decoder]
         )
         return cls(pipeline=pipeline, labels=labels, label_counts=counts, params=params)
 
@@ -153,7 +145,7 @@ class TopicModel:
         out = self.pipeline.transform(src)
         probs = vector_to_array(F.col("probability"))
         out = out.withColumn("confidence", F.element_at(probs, F.col("prediction").cast("int") + 1))
-        return out.drop("tokens", "filtered", "tf", "weighted", "features")
+        return out.drop("tokens", "filtered", "tf", "features")
 
     def label_index(self) -> StringIndexerModel:
         return feat.label_indexer(self.labels)
@@ -187,6 +179,8 @@ class TopicModel:
 # is never rewritten, so a model loaded once can be reused by later jobs of the
 # same application.
 _LOADED: dict[tuple[str, str], TopicModel] = {}
+# Models that this application has fitted and published, by the same key.
+_FITTED: dict[tuple[str, str], TopicModel] = {}
 
 
 class ModelStore:
@@ -213,8 +207,13 @@ class ModelStore:
         path = f"{self.root}/{version}"
         model.save(path)
         storage.write_text(self.spark, self.pointer, version)
+        _FITTED[self.spark.sparkContext.applicationId, path] = model
         return path
 
+    def fitted(self) -> TopicModel | None:
+        """The current model as it was fitted, if this application fitted it."""
+        return _FITTED.get((self.spark.sparkContext.applicationId, self.current_path() or ""))
+
     def load(self) -> TopicModel:
         """The current model (loaded once per application and version)."""
         path = self.current_path()

@@ -12,7 +12,7 @@ first with the production settings.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -324,26 +324,34 @@ def top_terms_per_tag(spark: SparkSession, root: str) -> DataFrame:
 # Labels ----------------------------------------------------------------------------------
 
 
+def saved_labels(spark: SparkSession, root: str) -> tuple[StringIndexerModel, DataFrame]:
+    """The label index of the current training rows, saved and reloaded, and its counts."""
+    docs = documents(spark, root).where(F.col("split") == "train")
+    path = storage.new_run_folder(spark, layout(spark, root).path("checkpoints"), "labels")
+    feat.label_counts(training.explode_examples(docs.select("id", "tags"))).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
+    feat.label_indexer([r.tag for r in counts.orderBy("label").collect()]).save(f"{path}/index")
+    return StringIndexerModel.load(f"{path}/index"), counts
+
+
 def label_index(spark: SparkSession, root: str) -> DataFrame:
-    """Tags of the training rows numbered by frequency, as saved with the model and reloaded."""
-    model = served_model(spark, root)
-    return model.label_counts.select("tag", "label", "count")
+    """Tags of the training rows numbered by frequency, saved and reloaded."""
+    return saved_labels(spark, root)[1].select("tag", "label", "count")
 
 
 def encoded_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Every example's tag mapped to its label; unseen tags get the extra label."""
-    model = served_model(spark, root)
+    """Every example's tag mapped to its label; tags outside the training rows get the extra label."""
+    index, _ = saved_labels(spark, root)
     rows = training_set(spark, root).select("id", "pos", "tag")
-    return model.label_index().transform(rows).select("id", "pos", "tag", "label")
+    return index.transform(rows).select("id", "pos", "tag", "label")
 
 
 def label_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Training-row labels decoded back to tags with the reloaded label index."""
-    model = served_model(spark, root)
+    index, _ = saved_labels(spark, root)
     docs = documents(spark, root).where(F.col("split") == "train")
-    rows = training.explode_examples(docs.select("id", "tags"))
-    encoded = model.label_index().transform(rows)
-    decoder = IndexToString(inputCol="label", outputCol="decoded", labels=model.labels)
+    encoded = index.transform(training.explode_examples(docs.select("id", "tags")))
+    decoder = IndexToString(inputCol="label", outputCol="decoded", labels=list(index.labelsArray[0]))
     return decoder.transform(encoded).select("id", "pos", "label", "decoded")
 
 
@@ -370,9 +378,17 @@ def holdout_per_class_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.per_class(metrics.confusion(predictions, "tag", "predicted_tag"))
 
 
+def retrain_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag: support and held-out F1 of a model from before mid-2024 and of one from all posts."""
+    posts, types = posts_table(spark, root), post_types_table(spark, root)
+    earlier = posts.where(F.col("landed_at") < F.lit("2024-07-01 00:00:00+00:00").cast("timestamp"))
+    return training.drift(earlier, posts, types, ModelStore(spark, layout(spark, root).path("drift")))
+
+
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions of the model before and after a save and reload, per held-out example."""
-    model = served_model(spark, root)
+    """Predictions of the fitted model and of its saved and reloaded copy, per held-out example."""
+    store = ModelStore(spark, layout(spark, root).models)
+    model = store.fitted() or training.train(documents(spark, root), None, store)[0]
     path = layout(spark, root).path("checkpoints", "model_roundtrip")
     model.save(path)
     reloaded = TopicModel.load(spark, path)

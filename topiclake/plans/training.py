@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topiclake.functions.split import split_side
-from topiclake.functions.text import model_text, parse_tags
+from topiclake.functions.text import model_text, tag_names
 from topiclake.operators import metrics
 from topiclake.operators.model import ModelStore, TopicModel, TrainParams
 from topiclake.operators.posts import current_versions, of_type, with_body
@@ -23,8 +23,8 @@ DOC_COLUMNS = ["PostTypeId", "Body", "Tags", "LastEditDate", "landed_at"]
 
 
 def tag_positions(tags_col: str = "Tags"):
-    """``array<struct<pos:int, tag:string>>`` of the non-empty parsed tags (``[]`` for null)."""
-    parsed = F.coalesce(parse_tags(tags_col), F.array().cast("array<string>"))
+    """``array<struct<pos:int, tag:string>>`` of the non-empty names between angle brackets (``[]`` for null)."""
+    parsed = F.coalesce(tag_names(tags_col), F.array().cast("array<string>"))
     indexed = F.transform(parsed, lambda t, i: F.struct(i.cast("int").alias("pos"), t.alias("tag")))
     return F.filter(indexed, lambda s: s["tag"] != F.lit(""))
 
@@ -68,16 +68,17 @@ def train(
     Returns the model and ``split, rows, accuracy, f1`` over example rows; a
     row counts as correct when the post's predicted tag equals the row's tag,
     so tags never seen in training count as misses. The model is published to
-    ``store`` (when given) only after it was fitted and written completely.
+    ``store`` (when given) only after it was fitted and evaluated, so any failure
+    leaves the earlier model in service.
     """
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = TopicModel.fit(docs.where(F.col("split") == "train"), params)
-        if store is not None:
-            store.publish(model)
         # Two rows: computed now, so the cached documents can be released.
         evaluation = evaluate(model, docs)
         rows = evaluation.collect()
+        if store is not None:
+            store.publish(model)
     finally:
         docs.unpersist()
     return model, docs.sparkSession.createDataFrame(rows, evaluation.schema)
@@ -105,3 +106,25 @@ def predict_examples(model: TopicModel, docs: DataFrame) -> DataFrame:
     """``id, pos, tag, prediction, predicted_tag, probability`` per example row."""
     scored = predict_documents(model, docs).withColumnRenamed("confidence", "probability")
     return explode_examples(scored, "prediction", "predicted_tag", "probability")
+
+
+def drift(earlier: DataFrame, posts: DataFrame, post_types: DataFrame, store: ModelStore, params: TrainParams | None = None) -> DataFrame:
+    """Compare a model of ``earlier`` posts with one of all ``posts`` on the same held-out examples.
+
+    One row per tag that either model learnt from or that is held out, with each
+    model's training rows and F1 and their changes. Both models are saved as
+    versions of ``store``; the served model is not touched.
+    """
+    held_out = question_documents(posts, post_types).where(F.col("split") == "test")
+    result = explode_examples(held_out.select("id", "tags")).groupBy("tag").agg(F.count(F.lit(1)).alias("held_out"))
+    for name, known in (("old", earlier), ("new", posts)):
+        model = TopicModel.fit(question_documents(known, post_types).where(F.col("split") == "train"), params)
+        store.publish(model)
+        scores = metrics.per_class(metrics.confusion(predict_examples(model, held_out), "tag", "predicted_tag"))
+        result = result.join(model.label_counts.select("tag", F.col("count").alias(f"{name}_support")), "tag", "full_outer")
+        result = result.join(scores.select("tag", F.col("f1").alias(f"{name}_f1")), "tag", "left")
+    result = result.na.fill(0)
+    return result.select(
+        "tag", "old_support", "new_support", (F.col("new_support") - F.col("old_support")).alias("support_change"),
+        "held_out", "old_f1", "new_f1", (F.col("new_f1") - F.col("old_f1")).alias("f1_change"),
+    )

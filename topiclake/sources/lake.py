@@ -42,8 +42,8 @@ def publish_single_csv(df: DataFrame, path: str, order_by: list[Column | str]) -
     scratch = storage.new_run_folder(spark, parent, "publish")
     try:
         (
-            df.orderBy(*order_by)
-            .coalesce(1)
+            df.repartition(1)
+            .sortWithinPartitions(*order_by)
             .write.mode("errorifexists")
             .option("header", "true")
             .csv(scratch)

@@ -49,7 +49,10 @@ def shared_root(spark: SparkSession) -> str:
 
 def dataset_key(source: str) -> str:
     """A short stable name for an input location, to keep outputs apart."""
-    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    if source.startswith("file:"):
+        source = "/" + source.removeprefix("file:").lstrip("/")
+    location = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    return hashlib.sha1(location.encode()).hexdigest()[:12]
 
 
 def work_path(spark: SparkSession, source: str, *parts: str) -> str:
@@ -69,13 +72,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing any earlier content in place."""
+    """Write a small text file; readers see the earlier content or the new one, never a part."""
+    jvm = spark.sparkContext._jvm
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:12]}.tmp")
+    out = fs.create(fresh, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fresh, p, how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
