@@ -25,7 +25,7 @@ from topiclake.llm.textarrays import SLICE_BYTES, slices
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by a task; beyond that its table starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -156,7 +156,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*table.value, pattern)
-        for batch in slices(batches, limit=4 * SLICE_BYTES):
+        for batch in slices(batches, limit=2 * SLICE_BYTES):
             ids, ends = encoder.encode(text or "" for text in batch.column("text").to_pylist())
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(ends.astype(np.int32), ids)})
 

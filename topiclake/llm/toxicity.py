@@ -25,6 +25,7 @@ SAMPLE_ROWS = 8000
 FEATURES = 400
 FOLDS = 3
 _GRAM = 5
+_SEEN = 5  # documents in which a string must occur to count
 
 
 def distinct_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,18 +81,38 @@ def _margins(vocabulary, weights, gram, text, n_texts):
     return np.bincount(text[hit], weights[at[hit]], n_texts)
 
 
-def _telling(gram: np.ndarray, text: np.ndarray, label: np.ndarray, count: int) -> np.ndarray:
+def _telling(code: np.ndarray, text: np.ndarray, label: np.ndarray, count: int) -> np.ndarray:
     """The strings whose presence differs most between the classes (chi-square of the two-by-two table)."""
-    order = np.argsort(gram, kind="stable")
-    gram, positive = gram[order], label[text[order]]
-    start = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
-    seen = np.diff(np.r_[start, len(gram)]).astype(float)
-    hits = np.add.reduceat(positive, start)
-    n, rate = len(label), max(label.mean(), 1e-9)
+    seen = np.bincount(code).astype(float)
+    hits = np.bincount(code, label[text])
+    n, rate = len(label), label.mean()
     score = (hits - seen * rate) ** 2 / (seen * rate * (1 - rate) * (1 - seen / n) + 1)
-    score[seen < 5] = 0
+    score[seen < _SEEN] = 0
     best = np.argsort(-score, kind="stable")[:count]
-    return np.sort(gram[start[best[score[best] > 10]]])
+    return np.sort(best[score[best] > 10])
+
+
+def _strings(rows: pa.Table, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings found in several marked documents, and in which documents each occurs (its number, the document's).
+
+    Only marked documents decide what is kept, so memory follows their text.
+    """
+    found, start = [np.zeros(0, np.uint64)], 0
+    for batch in slices(iter(rows.to_batches())):
+        gram, text = distinct_grams(batch.column("text"))
+        found.append(gram[marked[start + text]])
+        start += batch.num_rows
+    gram, count = np.unique(np.concatenate(found), return_counts=True)
+    kept = gram[count >= _SEEN]
+    code, where, start = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], 0
+    for batch in slices(iter(rows.to_batches())) if len(kept) else ():
+        gram, text = distinct_grams(batch.column("text"))
+        at = np.minimum(np.searchsorted(kept, gram), len(kept) - 1)
+        hit = kept[at] == gram
+        code.append(at[hit].astype(np.int32))
+        where.append((start + text[hit]).astype(np.int32))
+        start += batch.num_rows
+    return kept, np.concatenate(code), np.concatenate(where)
 
 
 def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 12) -> np.ndarray:
@@ -128,10 +149,10 @@ def fit_chain(labelled: DataFrame, categories: list[str], sample_rows: int = SAM
     rows = (labelled.dropna(subset=["text", *categories]).orderBy(F.xxhash64("doc_id"), "doc_id")
             .limit(sample_rows).select("doc_id", "text", *categories).toArrow())
     n = rows.num_rows
-    parts = [(*distinct_grams(batch.column("text")), batch.num_rows) for batch in slices(iter(rows.to_batches()))]
-    shift = np.r_[0, np.cumsum([p[2] for p in parts])].astype(np.int64)
-    gram = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.uint64)
-    text = np.concatenate([p[1] + s for p, s in zip(parts, shift)]) if parts else np.zeros(0, np.int64)
+    marked = np.zeros(n, bool)
+    for category in categories:
+        marked |= rows.column(category).to_numpy() > 0
+    grams, code, text = _strings(rows, marked)
     fold = np.arange(n) % FOLDS
     before = np.zeros((n, 0))
     chain = Chain(list(categories), [], [], [], [])
@@ -145,8 +166,9 @@ def fit_chain(labelled: DataFrame, categories: list[str], sample_rows: int = SAM
             chain.constant.append(float(np.log(share / (1 - share))))
             before = np.c_[before, np.full(n, share)]
             continue
-        vocabulary = _telling(gram, text, y, FEATURES)
-        x = np.c_[_dense(vocabulary, gram, text, n), before, np.ones(n)]
+        chosen = _telling(code, text, y, FEATURES)
+        vocabulary = grams[chosen]
+        x = np.c_[_dense(chosen, code, text, n), before, np.ones(n)]
         held_out = np.zeros(n)
         for f in range(FOLDS):
             held_out[fold == f] = _sigmoid(x[fold == f] @ _fit(x[fold != f], y[fold != f]))
