@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topiclake import storage
@@ -156,6 +156,23 @@ def _compare(size: int, similarity: float):
     return run
 
 
+def _among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``documents`` less most rows whose ``doc_id`` is not ``wanted``, without a shuffle of their texts.
+
+    The wanted ids are hashed into a bitmap of fixed size (8 MB in 2,048 pieces),
+    which is broadcast. Rows that pass by chance are left to the join that follows.
+    """
+    def slot(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(1 << 26))
+
+    pieces = wanted.select(slot("doc_id").alias("slot")).groupBy(F.shiftright("slot", 15).alias("piece")).agg(
+        F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(32767))).alias("bits"))
+    place = slot("doc_id").bitwiseAND(F.lit(32767))
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, place.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return documents.join(F.broadcast(pieces), (F.shiftright(slot("doc_id"), 15) == F.col("piece")) & is_set, "left_semi")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -186,7 +203,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     candidates = connected_components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
 
-    members = texts.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id")
+    candidates = candidates.withColumnRenamed("id", "doc_id")
+    members = _among(texts, candidates).join(candidates, "doc_id")
     members = written(members.groupBy("doc_id", "component").agg(F.min("text").alias("text")), "candidates")
     sizes = members.groupBy("component").agg(F.sum(F.octet_length("text") + 64).alias("bytes"))
     total = sizes.agg(F.sum("bytes"), F.max("bytes")).first()
