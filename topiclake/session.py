@@ -2,9 +2,7 @@
 
 The settings are the ones the jobs are designed around: adaptive execution
 (coalescing small shuffle partitions and splitting skewed join partitions at
-run time), UTC as the session time zone (landing days are UTC days), Arrow
-for the pandas-based stream state, and the RocksDB state store, which keeps
-per-post stream state off the JVM heap so it can grow with the table.
+run time), UTC as the session time zone (landing days are UTC days) and Arrow.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.showConsoleProgress": "false",
 }
 
