@@ -51,3 +51,12 @@ def test_top_terms_per_tag_limits_each_group_before_the_shuffle(spark, sf0001):
         assert "WindowGroupLimit" in plan(queries.top_terms_per_tag(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("name", ["idf_weights", "term_count_vectors", "tfidf_vectors"])
+def test_feature_queries_clean_texts_once(spark, sf0001, name, monkeypatch):
+    passes = []
+    clean = queries.train_documents_with_terms
+    monkeypatch.setattr(queries, "train_documents_with_terms", lambda *args: passes.append(1) or clean(*args))
+    text = plan(getattr(queries, name)(spark, sf0001))
+    assert len(passes) == 1 and "Body" not in text

@@ -10,7 +10,7 @@ from topiclake.plans import queries
 
 def exact_totals(spark, root):
     docs = queries.all_documents_with_terms(spark, root)
-    return {r.term: r["count"] for r in feat.term_totals(docs).where(F.col("term") != "").collect()}
+    return {r.term: r["count"] for r in feat.term_statistics(docs).where(F.col("term") != "").collect()}
 
 
 def test_approx_top_terms_meet_the_accuracy_bounds(spark, sf001):

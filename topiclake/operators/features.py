@@ -24,6 +24,9 @@ from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover, StringInd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topiclake import storage
+from topiclake.sources.lake import checkpoint_table
+
 VOCAB_SIZE = 1 << 16
 MIN_DOC_FREQ = 5
 STOPWORD_LOCALE = "en_US"
@@ -48,8 +51,8 @@ def add_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return stopword_remover().transform(tokenizer(text_col).transform(docs))
 
 
-def term_rows(docs: DataFrame, *keep, terms_col: str = "filtered", distinct: bool = False) -> DataFrame:
-    """One row per term occurrence (or distinct term) of each document: ``term`` plus ``keep``.
+def term_rows(docs: DataFrame, *keep, terms_col: str = "filtered") -> DataFrame:
+    """One row per term occurrence of each document: ``term`` plus ``keep``.
 
     Uses an outer explode followed by a null check on the generated column,
     which is the same as an inner explode for token arrays (they hold no
@@ -57,61 +60,56 @@ def term_rows(docs: DataFrame, *keep, terms_col: str = "filtered", distinct: boo
     filter below the projection that computes the terms, running the
     tokenizer and stop-word remover twice per document.
     """
-    terms = F.array_distinct(F.col(terms_col)) if distinct else F.col(terms_col)
-    return docs.select(F.explode_outer(terms).alias("term"), *keep).where(F.col("term").isNotNull())
+    return docs.select(F.explode_outer(terms_col).alias("term"), *keep).where(F.col("term").isNotNull())
 
 
-def term_totals(docs: DataFrame, weight_col: str = "n_rows", terms_col: str = "filtered") -> DataFrame:
-    """``term, count``: occurrences of each term, each document weighted by its example count."""
-    return (
-        term_rows(docs, F.col(weight_col).cast("long").alias("w"), terms_col=terms_col)
-        .groupBy("term")
-        .agg(F.sum("w").alias("count"))
-    )
+def term_statistics(docs: DataFrame, weight_col: str = "n_rows", terms_col: str = "filtered") -> DataFrame:
+    """``term, count, df``: occurrences of each term and examples that contain it, in one aggregate.
+
+    Each document's terms are sorted, so that a term counts towards ``df`` where
+    it differs from the one before it.
+    """
+    terms = F.array_sort(terms_col)
+    flagged = F.transform(terms, lambda t, i: F.struct(t.alias("term"), ((i == 0) | (t != F.get(terms, i - 1))).alias("first")))
+    rows = docs.select(F.explode_outer(flagged).alias("t"), F.col(weight_col).cast("long").alias("w"))
+    rows = rows.select("t.*", "w").where(F.col("term").isNotNull())
+    return rows.groupBy("term").agg(
+        F.sum("w").alias("count"), F.sum(F.when(F.col("first"), F.col("w")).otherwise(0)).alias("df"))
 
 
 def vocabulary(
     docs: DataFrame, size: int = VOCAB_SIZE, weight_col: str = "n_rows", terms_col: str = "filtered"
 ) -> DataFrame:
-    """``term, idx, count``: the ``size`` terms with the highest total count.
+    """``term, idx, count, df``: the ``size`` terms with the highest total count.
 
     Ties are broken by term (code-point order); ``idx`` numbers the kept terms
-    from 0 in that order. The empty string is a term like any other.
+    from 0 in that order. The empty string is a term like any other. The term
+    statistics are written once; the lowest count that can be kept is found from
+    the number of terms per count, so the final sort meets few other terms.
     """
+    spark = docs.sparkSession
+    path = storage.new_run_folder(spark, storage.shared_root(spark), "terms")
+    stats = checkpoint_table(term_statistics(docs, weight_col, terms_col), path, persist=False)
+    running = F.sum("terms").over(Window.orderBy(F.desc("count")))
+    per_count = stats.groupBy("count").agg(F.count(F.lit(1)).alias("terms")).withColumn("before", running - F.col("terms"))
+    lowest = per_count.where(F.col("before") < size).agg(F.min("count")).first()[0] or 0
     order = [F.col("count").desc(), F.col("term").asc()]
-    top = term_totals(docs, weight_col, terms_col).orderBy(*order).limit(size)
+    top = stats.where(F.col("count") >= lowest).orderBy(*order).limit(size)
     idx = (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
-    return top.select("term", idx.alias("idx"), "count")
+    return top.select("term", idx.alias("idx"), "count", "df")
 
 
-def document_frequency(docs: DataFrame, weight_col: str = "n_rows", terms_col: str = "filtered") -> DataFrame:
-    """``term, df``: examples whose terms contain the term at least once."""
-    return (
-        term_rows(docs, F.col(weight_col).cast("long").alias("w"), terms_col=terms_col, distinct=True)
-        .groupBy("term")
-        .agg(F.sum("w").alias("df"))
-    )
-
-
-def idf_weights(
-    docs: DataFrame,
-    vocab: DataFrame,
-    min_doc_freq: int = MIN_DOC_FREQ,
-    weight_col: str = "n_rows",
-    terms_col: str = "filtered",
-) -> DataFrame:
-    """``term, df, weight`` per vocabulary term.
+def idf_weights(docs: DataFrame, vocab: DataFrame, min_doc_freq: int = MIN_DOC_FREQ, weight_col: str = "n_rows") -> DataFrame:
+    """``term, df, weight`` per term of a :func:`vocabulary` of ``docs``.
 
     ``weight = ln((N + 1) / (df + 1))`` over ``N`` examples, or 0 when ``df`` is
     below ``min_doc_freq`` (the same rule as MLlib's ``IDF``).
     """
     n = docs.agg(F.sum(F.col(weight_col).cast("long"))).first()[0] or 0
-    dfreq = document_frequency(docs, weight_col, terms_col)
-    joined = vocab.select("term").join(dfreq, "term", "left").na.fill(0, ["df"])
     weight = F.when(
         F.col("df") >= min_doc_freq, F.log(F.lit(float(n + 1)) / (F.col("df") + 1).cast("double"))
     ).otherwise(F.lit(0.0))
-    return joined.select("term", F.col("df").cast("long").alias("df"), weight.alias("weight"))
+    return vocab.select("term", "df", weight.alias("weight"))
 
 
 def document_term_counts(docs: DataFrame, vocab: DataFrame, terms_col: str = "filtered") -> DataFrame:

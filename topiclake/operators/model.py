@@ -67,14 +67,13 @@ class TrainParams:
 ROWS_PER_TASK = 5000
 
 
-def informative_terms(docs: DataFrame, vocab: DataFrame, min_doc_freq: int) -> list[str]:
+def informative_terms(vocab: DataFrame, min_doc_freq: int) -> list[str]:
     """The vocabulary terms that reach the minimum document frequency, in vocabulary order.
 
     All other terms have IDF weight 0 and cannot change a prediction; without them
     the coefficient matrix that the optimiser moves on every iteration is smaller.
     """
-    frequent = feat.document_frequency(docs).where(F.col("df") >= min_doc_freq)
-    kept = [r.term for r in vocab.join(frequent, "term").orderBy("idx").collect()]
+    kept = [r.term for r in vocab.where(F.col("df") >= min_doc_freq).orderBy("idx").collect()]
     return kept or [r.term for r in vocab.orderBy("idx").collect()]
 
 
@@ -96,7 +95,7 @@ class TopicModel:
         docs = docs.withColumn("n_rows", F.size("tags"))
         terms = feat.add_terms(docs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            vocab = informative_terms(terms, feat.vocabulary(terms, params.vocab_size), params.min_doc_freq)
+            vocab = informative_terms(feat.vocabulary(terms, params.vocab_size), params.min_doc_freq)
             cv = feat.count_vectorizer(vocab, output_col="tf")
             rows = cv.transform(terms).select("id", "tf", F.explode("tags").alias("ex")).select(
                 "id", "tf", F.col("ex.tag").alias("tag")

@@ -81,6 +81,13 @@ def train_documents_with_terms(spark: SparkSession, root: str) -> DataFrame:
     return feat.add_terms(docs)
 
 
+def written_train_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The same without texts, written and read again, so that several passes clean every text once."""
+    docs = train_documents_with_terms(spark, root).select("id", "tags", "n_rows", "filtered")
+    path = storage.new_run_folder(spark, layout(spark, root).path("checkpoints"), "train-terms")
+    return checkpoint_table(docs, path, persist=False)
+
+
 def all_documents_with_terms(spark: SparkSession, root: str) -> DataFrame:
     return feat.add_terms(documents(spark, root).withColumn("n_rows", F.size("tags")))
 
@@ -259,12 +266,12 @@ def split_questions(spark: SparkSession, root: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """The classifier's vocabulary over the training rows: ``term, idx, count``."""
-    return feat.vocabulary(train_documents_with_terms(spark, root))
+    return feat.vocabulary(train_documents_with_terms(spark, root)).select("term", "idx", "count")
 
 
 def term_count_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Raw vocabulary-term counts per training row, as sparse entries."""
-    docs = train_documents_with_terms(spark, root)
+    docs = written_train_terms(spark, root)
     counts = feat.document_term_counts(docs, feat.vocabulary(docs))
     rows = training.explode_examples(docs.select("id", "tags")).select("id", "pos")
     return rows.join(counts, "id").select("id", "pos", "term", "count")
@@ -272,13 +279,13 @@ def term_count_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, root: str) -> DataFrame:
     """Document frequency and IDF weight of every vocabulary term."""
-    docs = train_documents_with_terms(spark, root)
+    docs = written_train_terms(spark, root)
     return feat.idf_weights(docs, feat.vocabulary(docs))
 
 
 def tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF entries per training row: count times the term's weight."""
-    docs = train_documents_with_terms(spark, root)
+    docs = written_train_terms(spark, root)
     vocab = feat.vocabulary(docs)
     weights = feat.idf_weights(docs, vocab).select("term", "weight")
     counts = feat.document_term_counts(docs, vocab)
