@@ -7,14 +7,16 @@ with the ends of repeated passages:
 
 1. Every window of ``length`` bytes is represented by its *anchor*, the 20-byte
    string in it with the smallest hash. Equal windows have equal anchors, and
-   neighbouring windows mostly share one; such a stretch is a *run*. Runs meet
-   by anchor across the corpus (see ``blocks``). A run whose whole text an
-   earlier document has is removed at once.
-2. Runs that share an anchor but differ around it, as at the ends of a repeated
+   neighbouring windows mostly share one; such a stretch is a *run*. Anchors
+   that several documents have are found across the corpus (see ``blocks``).
+2. The runs around those anchors are compared byte by byte. A run that an earlier
+   document has whole is removed at once, first within a block, so that a block
+   sends each run once, then among all blocks.
+3. Runs that share an anchor but differ around it, as at the ends of a repeated
    passage, are compared as suffixes. Prefix polynomial hashes give the hash of
    any substring, a binary search over them finds how far two suffixes agree,
    and a merge sort with that comparison brings equal suffixes together. Their
-   bytes are then compared, so that no hash collision removes text.
+   bytes are then compared too, so that no hash collision removes text.
 """
 
 from __future__ import annotations
@@ -31,17 +33,19 @@ from topiclake.llm.textarrays import _BYTE_CODES, _INVERSE, columns_of, mix, pow
 LENGTH = 50
 _ANCHOR = 20
 
-_RUN = np.dtype([("key", "<u8"), ("text", "<u4"), ("owner", "<i8"), ("many", "u1")])
-_VERDICT = np.dtype([("key", "<u8"), ("text", "<u4"), ("owner", "<i8"), ("mixed", "u1")])
+#: Runs compared at once inside a task, unless one anchor has more.
+COMPARED = 1 << 16
+
+_SHARED = np.dtype([("key", "<u8"), ("several", "u1")])
 _SPAN = np.dtype([("row", "<i8"), ("start", "<u4"), ("stop", "<u4")])
 
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
 def _open_run(length: int) -> np.dtype:
-    """A run sent for comparison: where it lies, and its bytes (at most ``2 * length - _ANCHOR``)."""
+    """A run sent for comparison: where it lies, and its bytes (at most ``2 * length - _ANCHOR``, in whole words)."""
     return np.dtype([("key", "<u8"), ("row", "<i8"), ("doc", "<i8"), ("at", "<u4"), ("anchor", "<u2"),
-                     ("windows", "<u2"), ("bytes", "u1", (2 * length - _ANCHOR,))])
+                     ("windows", "<u2"), ("bytes", "u1", (-(-(2 * length - _ANCHOR) // 8) * 8,))])
 
 
 class Runs:
@@ -79,7 +83,6 @@ class Runs:
         # A text boundary always lies between invalid windows unless the length is 1.
         self.at = at[self.first]
         self.key = anchor[self.at]
-        self.text = (mix(self.hashes(self.first, self.last + length) + (self.last - self.first).astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
         self.doc = np.searchsorted(offsets, self.first, "right") - 1
 
     def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -96,91 +99,93 @@ def _first_of(*columns: np.ndarray) -> np.ndarray:
 
 
 def request(table: pa.Table, parts: int, length: int) -> pa.Table:
-    """A block's distinct runs with the smallest document that has each."""
-    found = []
+    """A block's distinct anchors, and whether several of its documents have each."""
+    keys, docs = [], []
     for batch in blocks.block_slices(table):
         runs = Runs(*text_bytes(batch.column("text")), length)
-        rows = np.zeros(len(runs.key), _RUN)
-        rows["key"], rows["text"] = runs.key, runs.text
-        rows["owner"] = batch.column("doc_id").to_numpy()[runs.doc]
-        found.append(rows)
-    return blocks.pack(_merge(np.concatenate(found))[0], table.column("block")[0].as_py(), parts)
-
-
-def _merge(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One row per run with its smallest document; the order used, and each sorted row's group."""
-    order = np.lexsort((rows["owner"], rows["text"], rows["key"]))
-    rows = rows[order]
-    new = _first_of(rows["key"], rows["text"])
-    start = np.flatnonzero(new)
-    out = rows[start].copy()
+        keys.append(runs.key)
+        docs.append(batch.column("doc_id").to_numpy()[runs.doc])
+    key, doc = np.concatenate(keys), np.concatenate(docs)
+    order = np.argsort(key)
+    key, doc = key[order], doc[order]
+    start = np.flatnonzero(_first_of(key))
+    rows = np.zeros(len(start), _SHARED)
     if len(start):
-        last = np.r_[start[1:], len(rows)] - 1
-        out["many"] = np.maximum.reduceat(rows["many"], start) | (rows["owner"][last] != rows["owner"][start])
-    return out, order, np.cumsum(new) - 1
+        rows["key"] = key[start]
+        rows["several"] = np.minimum.reduceat(doc, start) != np.maximum.reduceat(doc, start)
+    return blocks.pack(rows, table.column("block")[0].as_py(), parts)
 
 
 def reply(table: pa.Table) -> pa.Table:
-    """For runs known to several documents: the first owner, and whether the anchor occurs in other runs."""
-    rows, block = blocks.unpack(table, _RUN)
-    merged, order, group = _merge(rows)
-    anchor = np.cumsum(_first_of(merged["key"])) - 1
-    start = np.flatnonzero(_first_of(merged["key"]))
-    several = np.maximum.reduceat(merged["many"], start) > 0
-    several |= np.maximum.reduceat(merged["owner"], start) != np.minimum.reduceat(merged["owner"], start)
-    mixed = (np.bincount(anchor) > 1) & several
-    out = np.zeros(len(rows), _VERDICT)
-    for field in ("key", "text", "owner"):
-        out[field] = merged[field][group]
-    out["mixed"] = mixed[anchor][group]
-    told = (out["mixed"] > 0) | (merged["many"][group] > 0)
-    return blocks.answer(out[told], block[order][told])
+    """The anchors that several documents have, for each block that asked; no document lies in two blocks."""
+    rows, block = blocks.unpack(table, _SHARED)
+    order = np.argsort(rows["key"], kind="stable")
+    rows, block = rows[order], block[order]
+    start = np.flatnonzero(_first_of(rows["key"]))
+    size = np.diff(np.r_[start, len(rows)])
+    told = np.repeat((size > 1) | (rows["several"][start] > 0), size)
+    return blocks.answer(rows[told], block[told])
+
+
+def _repeated(rows: np.ndarray) -> np.ndarray:
+    """Which runs an earlier document has whole, byte for byte."""
+    words = np.ascontiguousarray(rows["bytes"]).view("<u8")
+    code = rows["key"] + rows["windows"]
+    for column in words.T:
+        code = mix(code ^ column)
+    order = np.lexsort((rows["doc"], code))
+    new = _first_of(code[order])
+    owner = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(rows) else order
+    later = rows["doc"][order] > rows["doc"][owner]
+    run, owner = order[later], owner[later]
+    out = np.zeros(len(rows), bool)
+    out[run] = (rows["windows"][run] == rows["windows"][owner]) & (words[run] == words[owner]).all(1)
+    return out
 
 
 SENT = "part int, block int, rows binary, spans binary"
 
 
 def settle(table: pa.Table, answers: pa.Table, parts: int, length: int) -> pa.Table:
-    """Spans of runs that an earlier document has whole, and the runs that are still to be compared."""
-    verdicts, _ = blocks.unpack(answers, _VERDICT)
-    code = verdicts["key"] ^ mix(verdicts["text"].astype(np.uint64))
-    by = np.argsort(code)
-    verdicts, code = verdicts[by], code[by]
-    spans, opened = [], []
+    """Spans of runs that an earlier document of the block has whole, and the runs that are still to be compared."""
+    shared = np.sort(blocks.unpack(answers, _SHARED)[0]["key"])
+    opened = [np.zeros(0, _open_run(length))]
     for batch in blocks.block_slices(table):
         runs = Runs(*text_bytes(batch.column("text")), length)
-        if not len(runs.key) or not len(code):
+        if not len(runs.key) or not len(shared):
             continue
-        at = np.minimum(np.searchsorted(code, runs.key ^ mix(runs.text.astype(np.uint64))), len(code) - 1)
-        told = verdicts[at]
-        known = (told["key"] == runs.key) & (told["text"] == runs.text)
-        doc = batch.column("doc_id").to_numpy()[runs.doc]
-        row = batch.column("__row").to_numpy()[runs.doc]
-        gone = known & (told["owner"] < doc)
-        begin = runs.first - runs.offsets[runs.doc]
-        spans.append(joined(row[gone], begin[gone], (runs.last - runs.first + begin)[gone] + length))
-        unsure = np.flatnonzero(known & ~gone & (told["mixed"] > 0))
-        rows = np.zeros(len(unsure), _open_run(length))
-        rows["key"], rows["row"], rows["doc"], rows["at"] = runs.key[unsure], row[unsure], doc[unsure], begin[unsure]
-        rows["anchor"] = (runs.at - runs.first)[unsure]
-        rows["windows"] = (runs.last - runs.first)[unsure] + 1
+        told = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, runs.key), len(shared) - 1)] == runs.key)
+        text = runs.doc[told]
+        rows = np.zeros(len(told), _open_run(length))
+        rows["key"], rows["at"] = runs.key[told], runs.first[told] - runs.offsets[text]
+        rows["doc"], rows["row"] = batch.column("doc_id").to_numpy()[text], batch.column("__row").to_numpy()[text]
+        rows["anchor"], rows["windows"] = (runs.at - runs.first)[told], (runs.last - runs.first)[told] + 1
         size = rows["bytes"].shape[1]
-        take = runs.first[unsure][:, None] + np.arange(size)
-        inside = np.arange(size) < rows["windows"][:, None] + length - 1
-        rows["bytes"] = np.where(inside, runs.data[np.minimum(take, len(runs.data) - 1)], 0)
+        around = np.lib.stride_tricks.sliding_window_view(np.r_[runs.data, np.zeros(size, np.uint8)], size)
+        rows["bytes"] = around[runs.first[told]]
+        rows["bytes"] *= np.arange(size) < rows["windows"][:, None].astype(np.int64) + length - 1
         opened.append(rows)
+    rows = np.concatenate(opened)
+    gone = _repeated(rows)
     block = table.column("block")[0].as_py()
-    packed = blocks.pack(np.concatenate(opened), block, parts) if opened else blocks.pack(np.zeros(0, _open_run(length)), block, parts)
+    packed = blocks.pack(rows[~gone], block, parts)
     own = pa.table({"part": pa.array([block % parts], pa.int32()), "block": pa.array([block], pa.int32()),
-                    "rows": pa.array([None], pa.binary()),
-                    "spans": pa.array([np.concatenate(spans).tobytes() if spans else b""], pa.binary())})
+                    "rows": pa.array([None], pa.binary()), "spans": pa.array([joined(_whole(rows[gone], length)).tobytes()], pa.binary())})
     return pa.concat_tables([packed.append_column("spans", pa.nulls(packed.num_rows, pa.binary())), own])
 
 
-def joined(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+def _whole(rows: np.ndarray, length: int) -> np.ndarray:
+    """The span that each run covers."""
+    out = np.zeros(len(rows), _SPAN)
+    out["row"], out["start"] = rows["row"], rows["at"]
+    out["stop"] = rows["at"] + rows["windows"] + np.uint32(length - 1)
+    return out
+
+
+def joined(spans: np.ndarray) -> np.ndarray:
     """Spans in order of text and position, with touching neighbours joined."""
-    order = np.lexsort((start, row))
-    row, start, stop = row[order], start[order], stop[order]
+    spans = spans[np.lexsort((spans["start"], spans["row"]))]
+    row, start, stop = spans["row"], spans["start"], spans["stop"]
     new = _first_of(row)
     new[1:] |= start[1:] > stop[:-1]
     first = np.flatnonzero(new)
@@ -263,14 +268,35 @@ def _longest_common(rows: np.ndarray, start: np.ndarray, stop: np.ndarray, group
 
 
 def compare(table: pa.Table, length: int) -> pa.Table:
-    """Find windows of open runs that an earlier document holds; pass settled spans on."""
+    """Find what earlier documents hold of the open runs; pass settled spans on."""
     own = table.filter(table.column("spans").is_valid())
     settled = pa.table({"block": own.column("block"), "rows": own.column("spans")})
     rows, block = blocks.unpack(table.filter(table.column("rows").is_valid()), _open_run(length))
-    if not len(rows):
-        return settled
     order = np.argsort(rows["key"], kind="stable")
-    rows, block = rows[order], block[order]
+    key = rows["key"][order]
+    start = np.flatnonzero(_first_of(key))
+    start = start[_first_of(start // COMPARED)]
+    out = [settled]
+    for low, high in zip(start, np.r_[start[1:], len(rows)]):
+        some, where = rows[order[low:high]], block[order[low:high]]
+        gone = _repeated(some)
+        spans = [(where[gone], _whole(some[gone], length)), _shared_windows(some[~gone], where[~gone], length)]
+        where, spans = (np.concatenate(x) for x in zip(*spans))
+        found = [(int(b), spans[where == b]) for b in np.unique(where)]
+        out.append(pa.table({"block": pa.array([b for b, _ in found], pa.int32()),
+                             "rows": pa.array([joined(x).tobytes() for _, x in found], pa.binary())}))
+    return pa.concat_tables([t.cast(pa.schema([("block", pa.int32()), ("rows", pa.binary())])) for t in out])
+
+
+def _shared_windows(rows: np.ndarray, block: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of runs, in order of their anchors, that an earlier document holds; the block and span of each."""
+    start = np.flatnonzero(_first_of(rows["key"]))
+    if len(start):  # a run needs one of another document beside it
+        several = np.minimum.reduceat(rows["doc"], start) != np.maximum.reduceat(rows["doc"], start)
+        several = np.repeat(several, np.diff(np.r_[start, len(rows)]))
+        rows, block = rows[several], block[several]
+    if not len(rows):
+        return block, np.zeros(0, _SPAN)
     text, anchor = np.ascontiguousarray(rows["bytes"]), rows["anchor"].astype(np.int64)
     filled = rows["windows"].astype(np.int64) + length - 1
     after = _longest_common(text, anchor, filled, rows["key"])
@@ -289,21 +315,16 @@ def compare(table: pa.Table, length: int) -> pa.Table:
     new = _first_of(hashed)
     owner = np.flatnonzero(new)[np.cumsum(new) - 1] if len(new) else np.zeros(0, np.int64)
     later = np.flatnonzero(rows["doc"][run] > rows["doc"][run[owner]])
-    reach = np.arange(length)
+    views = np.lib.stride_tricks.sliding_window_view(text, length, axis=1)
     same = np.ones(len(later), bool)
     for k in range(0, len(later), 1 << 18):  # equal hashes are confirmed on the bytes
         i, o = later[k : k + (1 << 18)], owner[later[k : k + (1 << 18)]]
-        same[k : k + len(i)] = (text[run[i][:, None], window[i][:, None] + reach] == text[run[o][:, None], window[o][:, None] + reach]).all(1)
+        same[k : k + len(i)] = (views[run[i], window[i]] == views[run[o], window[o]]).all(1)
     later = later[same]
-    start = rows["at"][run[later]].astype(np.int64) + window[later]
-    out = []
-    where = block[run[later]]
-    for one in np.unique(where):
-        mine = later[where == one]
-        begin = start[where == one]
-        out.append((int(one), joined(rows["row"][run[mine]], begin, begin + length).tobytes()))
-    found = pa.table({"block": pa.array([b for b, _ in out], pa.int32()), "rows": pa.array([r for _, r in out], pa.binary())})
-    return pa.concat_tables([settled.cast(found.schema), found])
+    spans = np.zeros(len(later), _SPAN)
+    spans["row"], spans["start"] = rows["row"][run[later]], rows["at"][run[later]] + window[later]
+    spans["stop"] = spans["start"] + length
+    return block[run[later]], spans
 
 
 def clean(table: pa.Table, answers: pa.Table, whole_characters: bool, carry: tuple[str, ...]) -> pa.Table:
