@@ -17,6 +17,10 @@ with the ends of repeated passages:
    any substring, a binary search over them finds how far two suffixes agree,
    and a merge sort with that comparison brings equal suffixes together. Their
    bytes are then compared too, so that no hash collision removes text.
+
+A line that a large part of the corpus has, in different surroundings, puts very
+many runs around one anchor. Such runs are cut into their windows, which meet by
+the hash of the window instead, and a block sends each distinct window once.
 """
 
 from __future__ import annotations
@@ -35,8 +39,10 @@ _ANCHOR = 20
 
 #: Runs compared at once inside a task, unless one anchor has more.
 COMPARED = 1 << 16
+#: With more runs than this in the corpus, an anchor's runs are cut into windows.
+FREQUENT = 1 << 16
 
-_SHARED = np.dtype([("key", "<u8"), ("several", "u1")])
+_SHARED = np.dtype([("key", "<u8"), ("runs", "<u4"), ("several", "u1")])
 _SPAN = np.dtype([("row", "<i8"), ("start", "<u4"), ("stop", "<u4")])
 
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -48,6 +54,22 @@ def _open_run(length: int) -> np.dtype:
                      ("windows", "<u2"), ("bytes", "u1", (-(-(2 * length - _ANCHOR) // 8) * 8,))])
 
 
+def _squeezed(value: bytes, length: int) -> bytes:
+    """Packed runs, compressed with each run's text in one piece: about half of what they take otherwise."""
+    kind = _open_run(length)
+    planes = np.frombuffer(value, np.uint8).reshape(kind.itemsize, -1)
+    head = kind.fields["bytes"][1]
+    data = planes[:head].tobytes() + planes[head:].T.tobytes()
+    return len(data).to_bytes(8) + pa.Codec("zstd", 1).compress(data, asbytes=True)
+
+
+def _unsqueezed(value: bytes, length: int) -> bytes:
+    kind, size = _open_run(length), int.from_bytes(value[:8])
+    data = np.frombuffer(pa.Codec("zstd").decompress(value[8:], size), np.uint8)
+    count, head = size // kind.itemsize, kind.fields["bytes"][1]
+    return data[: head * count].tobytes() + data[head * count :].reshape(count, -1).T.tobytes()
+
+
 class Runs:
     """The runs of all texts in a slice: maximal stretches of windows with one anchor."""
 
@@ -99,7 +121,7 @@ def _first_of(*columns: np.ndarray) -> np.ndarray:
 
 
 def request(table: pa.Table, parts: int, length: int) -> pa.Table:
-    """A block's distinct anchors, and whether several of its documents have each."""
+    """A block's distinct anchors, the number of runs around each, and whether several documents have it."""
     keys, docs = [], []
     for batch in blocks.block_slices(table):
         runs = Runs(*text_bytes(batch.column("text")), length)
@@ -111,7 +133,7 @@ def request(table: pa.Table, parts: int, length: int) -> pa.Table:
     start = np.flatnonzero(_first_of(key))
     rows = np.zeros(len(start), _SHARED)
     if len(start):
-        rows["key"] = key[start]
+        rows["key"], rows["runs"] = key[start], np.diff(np.r_[start, len(key)])
         rows["several"] = np.minimum.reduceat(doc, start) != np.maximum.reduceat(doc, start)
     return blocks.pack(rows, table.column("block")[0].as_py(), parts)
 
@@ -123,16 +145,24 @@ def reply(table: pa.Table) -> pa.Table:
     rows, block = rows[order], block[order]
     start = np.flatnonzero(_first_of(rows["key"]))
     size = np.diff(np.r_[start, len(rows)])
+    if len(start):
+        total = np.add.reduceat(rows["runs"].astype(np.int64), start)
+        rows["runs"] = np.repeat(np.minimum(total, 0xFFFFFFFF), size)
     told = np.repeat((size > 1) | (rows["several"][start] > 0), size)
     return blocks.answer(rows[told], block[told])
 
 
+def _hashed(words: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """One hash for each row of 64-bit words."""
+    for column in words.T:
+        start = mix(start ^ column)
+    return start
+
+
 def _repeated(rows: np.ndarray) -> np.ndarray:
     """Which runs an earlier document has whole, byte for byte."""
     words = np.ascontiguousarray(rows["bytes"]).view("<u8")
-    code = rows["key"] + rows["windows"]
-    for column in words.T:
-        code = mix(code ^ column)
+    code = _hashed(words, rows["key"] + rows["windows"])
     order = np.lexsort((rows["doc"], code))
     new = _first_of(code[order])
     owner = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(rows) else order
@@ -146,9 +176,23 @@ def _repeated(rows: np.ndarray) -> np.ndarray:
 SENT = "part int, block int, rows binary, spans binary"
 
 
+def _windows(rows: np.ndarray, length: int) -> np.ndarray:
+    """Every window of some runs as a run of its own, with the hash of its bytes as key."""
+    count = rows["windows"].astype(np.int64)
+    run = np.repeat(np.arange(len(rows)), count)
+    window = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    out = np.zeros(len(run), rows.dtype)
+    out["row"], out["doc"], out["at"], out["windows"] = rows["row"][run], rows["doc"][run], rows["at"][run] + window, 1
+    text = np.ascontiguousarray(rows["bytes"])
+    out["bytes"][:, :length] = np.lib.stride_tricks.sliding_window_view(text, length, axis=1)[run, window]
+    out["key"] = _hashed(np.ascontiguousarray(out["bytes"]).view("<u8"), out["key"])
+    return out
+
+
 def settle(table: pa.Table, answers: pa.Table, parts: int, length: int) -> pa.Table:
-    """Spans of runs that an earlier document of the block has whole, and the runs that are still to be compared."""
-    shared = np.sort(blocks.unpack(answers, _SHARED)[0]["key"])
+    """Spans of what an earlier document of the block has, and the runs that are still to be compared."""
+    told, _ = blocks.unpack(answers, _SHARED)
+    shared, frequent = np.sort(told["key"]), np.sort(told["key"][told["runs"] > FREQUENT])
     opened = [np.zeros(0, _open_run(length))]
     for batch in blocks.block_slices(table):
         runs = Runs(*text_bytes(batch.column("text")), length)
@@ -167,10 +211,21 @@ def settle(table: pa.Table, answers: pa.Table, parts: int, length: int) -> pa.Ta
         opened.append(rows)
     rows = np.concatenate(opened)
     gone = _repeated(rows)
+    spans, rows = [_whole(rows[gone], length)], rows[~gone]
+    many = np.isin(rows["key"], frequent)
+    crowded, sent = rows[many], [rows[~many]]
+    crowded = crowded[np.argsort(crowded["key"])]  # equal windows have equal anchors
+    for k in range(0, len(crowded), COMPARED // 4):
+        windows = _windows(crowded[k : k + COMPARED // 4], length)
+        gone = _repeated(windows)
+        spans.append(_whole(windows[gone], length))
+        sent.append(windows[~gone])
     block = table.column("block")[0].as_py()
-    packed = blocks.pack(rows[~gone], block, parts)
+    rows = np.concatenate(sent)
+    packed = blocks.pack(rows[np.argsort(rows["key"])], block, parts)
+    packed = packed.set_column(2, "rows", pa.array([_squeezed(v, length) for v in packed["rows"].to_pylist()], pa.binary()))
     own = pa.table({"part": pa.array([block % parts], pa.int32()), "block": pa.array([block], pa.int32()),
-                    "rows": pa.array([None], pa.binary()), "spans": pa.array([joined(_whole(rows[gone], length)).tobytes()], pa.binary())})
+                    "rows": pa.array([None], pa.binary()), "spans": pa.array([joined(np.concatenate(spans)).tobytes()], pa.binary())})
     return pa.concat_tables([packed.append_column("spans", pa.nulls(packed.num_rows, pa.binary())), own])
 
 
@@ -271,7 +326,9 @@ def compare(table: pa.Table, length: int) -> pa.Table:
     """Find what earlier documents hold of the open runs; pass settled spans on."""
     own = table.filter(table.column("spans").is_valid())
     settled = pa.table({"block": own.column("block"), "rows": own.column("spans")})
-    rows, block = blocks.unpack(table.filter(table.column("rows").is_valid()), _open_run(length))
+    sent = table.filter(table.column("rows").is_valid())
+    sent = pa.table({"block": sent["block"], "rows": pa.array([_unsqueezed(v, length) for v in sent["rows"].to_pylist()], pa.binary())})
+    rows, block = blocks.unpack(sent, _open_run(length))
     order = np.argsort(rows["key"], kind="stable")
     key = rows["key"][order]
     start = np.flatnonzero(_first_of(key))
