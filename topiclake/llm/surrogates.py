@@ -45,7 +45,7 @@ PATTERNS = {
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without any of these holds no entity, which is quick to see.
-_HINT = re.compile(rf"[@0-9]|(?:{'|'.join(TITLES)})\b")
+_HINT = re.compile(rf"[@0-9]|AKIA|[a-f]{{32}}|(?:{'|'.join(TITLES)})\b")
 
 _DIGITS, _LOWER, _UPPER, _HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
 
