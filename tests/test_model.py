@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from topiclake.functions.text import model_text
 from topiclake.operators.model import ModelStore, TopicModel
 from topiclake.plans import queries, scoring, training
 
@@ -178,3 +183,54 @@ def test_failed_publish_keeps_the_served_model(spark, trained, scratch, monkeypa
     with pytest.raises(OSError):
         store.publish(model)
     assert store.current_path() == first
+
+
+def test_suggested_tags_match_brute_force(spark, sf001, trained):
+    model = queries.served_model(spark, sf001)
+    questions = training.questions_with_body(queries.posts_table(spark, sf001), queries.post_types_table(spark, sf001))
+    probabilities = model.transform(questions.select("id", "Tags", F.col("Body").alias("text")).withColumn("text", model_text("text")))
+    want = {}
+    for r in probabilities.select("id", "Tags", "probability").collect():
+        own = set(re.findall("<([^>]*)>", r.Tags or ""))
+        ranked = sorted((-p, i) for i, p in enumerate(r.probability.toArray()) if model.labels[i] not in own)
+        want[r.id] = [(model.labels[i], -p) for p, i in ranked[:5]]
+    got = {}
+    for r in queries.suggest_tags(spark, sf001).orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append((r.tag, r.probability))
+        assert r["rank"] == len(got[r.id])
+    assert got == want
+    assert questions.where("Tags IS NULL OR Tags = ''").count() > 0
+    topics = {r.id: (r.topic, r.Tags) for r in queries.score_posts(spark, sf001).collect()}
+    for id_, suggested in got.items():
+        topic, tags = topics[id_]
+        if f"<{topic}>" not in (tags or ""):
+            assert suggested[0][0] == topic
+
+
+def test_weekly_topics_add_up_to_the_report(spark, sf001, trained):
+    rows = queries.topic_trends(spark, sf001).collect()
+    totals, weeks = Counter(), defaultdict(list)
+    for r in rows:
+        totals[r.topic] += r.posts
+        weeks[r.week].append(r)
+    assert totals == {r.topic: r.qty for r in scoring.topic_counts(queries.score_posts(spark, sf001)).collect()}
+    counts = {(r.week, r.topic): r.posts for r in rows}
+    for week, own in weeks.items():
+        assert week.weekday() == 0 and sum(r.share for r in own) == pytest.approx(1)
+        assert [r.topic for r in sorted(own, key=lambda r: r["rank"])] == [r.topic for r in sorted(own, key=lambda r: (-r.posts, r.topic))]
+        for r in own:
+            assert r.previous == counts.get((week - dt.timedelta(7), r.topic), 0) and r.change == r.posts - r.previous
+
+
+def test_a_missing_week_counts_as_zero(spark):
+    days = ["2024-01-01", "2024-01-07", "2024-01-08", "2024-01-22"]  # a Monday, its Sunday, and two later Mondays
+    scored = spark.createDataFrame([("a", dt.date.fromisoformat(d)) for d in days], "topic string, CreationDate date")
+    got = [(r.week.day, r.posts, r.previous, r.change) for r in scoring.topic_trends(scored).orderBy("week").collect()]
+    assert got == [(1, 2, 0, 2), (8, 1, 2, -1), (22, 1, 0, 1)]
+
+
+def test_published_scores_equal_the_scored_posts(spark, sf001, trained):
+    published = {r.id: (r.CreationDate, r.Title, r.Tags, r.topic) for r in queries.publish_scored_posts(spark, sf001).collect()}
+    topics = {r.id: r.topic for r in queries.score_posts(spark, sf001).collect()}
+    current = queries.current_posts(spark, sf001).where("Body IS NOT NULL").collect()
+    assert published == {r.id: (r.CreationDate, r.Title, r.Tags, topics[r.id]) for r in current}

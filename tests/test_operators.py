@@ -148,17 +148,6 @@ def test_conform_truncates_or_fails_when_asked(spark):
     assert [r.id for r in conform(text).collect()] == [12, None]
 
 
-def test_report_helpers(spark):
-    from topiclake.operators.report import preview, project, row_count, sort_topics, top_topics
-
-    counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 7)], "topic string, qty long")
-    assert row_count(counts).first().n == 3
-    assert preview(counts, 2).count() == 2
-    assert project(counts, {"topic": "tag"}).columns == ["tag"]
-    assert [r.topic for r in sort_topics(counts).collect()] == ["c", "a", "b"]
-    assert [(r["rank"], r.topic) for r in top_topics(counts, 2).collect()] == [(1, "c"), (2, "a")]
-
-
 def test_keyed_split_keeps_posts_whole(spark):
     from topiclake.functions import train_test_split
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topiclake import storage
+from topiclake.functions.split import split_bucket, split_side
 from topiclake.operators.model import ModelStore, TopicModel, TrainParams
 from topiclake.plans import training
 
@@ -56,3 +57,25 @@ def test_drift_compares_two_models_on_the_same_held_out_rows(spark, scratch, mon
     assert (got["night"].old_support, got["night"].new_support, got["night"].support_change, got["night"].held_out) == (1, 6, 5, 1)
     assert got["day"].new_f1 == got["night"].new_f1 == 1.0
     assert got["day"].f1_change == pytest.approx(got["day"].new_f1 - got["day"].old_f1)
+
+
+def test_tuning_sees_test_posts_only_in_the_test_columns(spark, scratch):
+    rows = []
+    for i in range(240):  # made-up posts: one word tells the tag, another is noise
+        word, tag = (("sun", "day"), ("moon", "night"), ("rain", "wet"))[i % 3]
+        rows.append((i, f"{word} noise{i % 7}", [(0, tag)]))
+    docs = spark.createDataFrame(rows, "id long, text string, tags array<struct<pos:int, tag:string>>").withColumn("split", split_side("id"))
+    store = ModelStore(spark, f"{scratch}/tuned")
+    first = training.tune(docs, store, (0.01, 0.0), FAST).collect()
+    assert [r.strength for r in first] == [0.0, 0.01] and [r.chosen for r in first].count(True) == 1
+    best = max(first, key=lambda r: (r.f1, -r.strength))
+    assert best.chosen and best.test_accuracy == 1.0
+    assert all(r.test_f1 is None for r in first if not r.chosen)
+    assert store.load().params.reg_param == best.strength
+    wrong = F.when(F.col("split") == "test", F.lit("day nonsense")).otherwise(F.col("text"))
+    second = training.tune(docs.withColumn("text", wrong), store, (0.01, 0.0), FAST).collect()
+    known = lambda rows: [(r.strength, r.rows, r.accuracy, r.f1, r.chosen) for r in rows]
+    assert known(second) == known(first)
+    assert [r.test_accuracy for r in second if r.chosen] != [1.0]
+    fitting = docs.where((F.col("split") == "train") & (split_bucket("id") != training.VALIDATION_BUCKET))
+    assert first[0].rows == docs.where("split = 'train'").count() - fitting.count()

@@ -66,15 +66,14 @@ def term_rows(docs: DataFrame, *keep, terms_col: str = "filtered") -> DataFrame:
 def term_statistics(docs: DataFrame, weight_col: str = "n_rows", terms_col: str = "filtered") -> DataFrame:
     """``term, count, df``: occurrences of each term and examples that contain it, in one aggregate.
 
-    Each document's terms are sorted, so that a term counts towards ``df`` where
-    it differs from the one before it.
+    Documents are read twice, once for every occurrence and once for each
+    distinct term, so they should hold written or cached terms.
     """
-    terms = F.array_sort(terms_col)
-    flagged = F.transform(terms, lambda t, i: F.struct(t.alias("term"), ((i == 0) | (t != F.get(terms, i - 1))).alias("first")))
-    rows = docs.select(F.explode_outer(flagged).alias("t"), F.col(weight_col).cast("long").alias("w"))
-    rows = rows.select("t.*", "w").where(F.col("term").isNotNull())
-    return rows.groupBy("term").agg(
-        F.sum("w").alias("count"), F.sum(F.when(F.col("first"), F.col("w")).otherwise(0)).alias("df"))
+    weight, none = F.col(weight_col).cast("long"), F.lit(0).cast("long")
+    occurrences = docs.select(F.explode_outer(terms_col).alias("term"), weight.alias("count"), none.alias("df"))
+    distinct = docs.select(F.explode_outer(F.array_distinct(terms_col)).alias("term"), none.alias("count"), weight.alias("df"))
+    rows = occurrences.unionAll(distinct).where(F.col("term").isNotNull())
+    return rows.groupBy("term").agg(F.sum("count").alias("count"), F.sum("df").alias("df"))
 
 
 def vocabulary(

@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -65,6 +66,7 @@ class TrainParams:
 #: Example rows per training task. Every task returns a dense gradient (classes x
 #: terms) on every iteration, so tasks should not be small.
 ROWS_PER_TASK = 5000
+MIN_TASKS = 4
 
 
 def informative_terms(vocab: DataFrame, min_doc_freq: int) -> list[str]:
@@ -91,7 +93,15 @@ class TopicModel:
         ``tags`` is the post's list of ``struct(pos, tag)`` examples; each
         example is one training row for the IDF statistics and the classifier.
         """
-        params = params or TrainParams()
+        return cls.fit_each(docs, [params or TrainParams()])[0]
+
+    @classmethod
+    def fit_each(cls, docs: DataFrame, settings: Sequence[TrainParams]) -> list[TopicModel]:
+        """One model per setting, over features that are built once.
+
+        The settings may differ only in those of the regression itself, such as ``reg_param``.
+        """
+        params = settings[0]
         docs = docs.withColumn("n_rows", F.size("tags"))
         terms = feat.add_terms(docs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -113,25 +123,29 @@ class TopicModel:
                 labels, inputCol="tag", outputCol="label", handleInvalid="skip"
             )
             labeled = train_indexer.transform(idf.transform(rows)).select("features", "label")
-            labeled = labeled.coalesce(max(1, sum(r["count"] for r in kept) // ROWS_PER_TASK))
-            lr = LogisticRegression(
-                featuresCol="features",
-                labelCol="label",
-                maxIter=params.max_iter,
-                regParam=params.reg_param,
-                elasticNetParam=params.elastic_net,
-                tol=params.tol,
-                standardization=params.standardization,
-                family="auto",
-                maxBlockSizeInMB=params.block_size_mb,
-            ).fit(labeled)
+            labeled = labeled.coalesce(max(MIN_TASKS, sum(r["count"] for r in kept) // ROWS_PER_TASK))
+            fitted = [
+                LogisticRegression(
+                    featuresCol="features",
+                    labelCol="label",
+                    maxIter=p.max_iter,
+                    regParam=p.reg_param,
+                    elasticNetParam=p.elastic_net,
+                    tol=p.tol,
+                    standardization=p.standardization,
+                    family="auto",
+                    maxBlockSizeInMB=p.block_size_mb,
+                ).fit(labeled)
+                for p in settings
+            ]
         finally:
             terms.unpersist()
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=labels)
-        pipeline = PipelineModel(
-            stages=[feat.tokenizer(), feat.stopword_remover(), cv, idf, lr, decoder]
-        )
-        return cls(pipeline=pipeline, labels=labels, label_counts=counts, params=params)
+        before = [feat.tokenizer(), feat.stopword_remover(), cv, idf]
+        return [
+            cls(pipeline=PipelineModel(stages=[*before, lr, decoder]), labels=labels, label_counts=counts, params=p)
+            for lr, p in zip(fitted, settings, strict=True)
+        ]
 
     def transform(self, df: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``rawPrediction``, ``probability``, ``prediction``, ``predicted_tag``
@@ -174,12 +188,12 @@ class TopicModel:
         return cls(pipeline=pipeline, labels=labels, label_counts=counts, params=params)
 
 
-# Loaded models by (application, version folder). A published version folder
-# is never rewritten, so a model loaded once can be reused by later jobs of the
-# same application.
-_LOADED: dict[tuple[str, str], TopicModel] = {}
-# Models that this application has fitted and published, by the same key.
-_FITTED: dict[tuple[str, str], TopicModel] = {}
+# The current model of each store as this application loaded it, by application and
+# store, with its version folder. A published version folder is never rewritten,
+# so a model loaded once serves later jobs too.
+_LOADED: dict[tuple[str, str], tuple[str, TopicModel]] = {}
+# The same for models that this application has fitted and published.
+_FITTED: dict[tuple[str, str], tuple[str, TopicModel]] = {}
 
 
 class ModelStore:
@@ -189,6 +203,10 @@ class ModelStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @property
+    def _key(self) -> tuple[str, str]:
+        return self.spark.sparkContext.applicationId, self.root
+
     @property
     def pointer(self) -> str:
         return f"{self.root}/CURRENT"
@@ -206,19 +224,19 @@ class ModelStore:
         path = f"{self.root}/{version}"
         model.save(path)
         storage.write_text(self.spark, self.pointer, version)
-        _FITTED[self.spark.sparkContext.applicationId, path] = model
+        _FITTED[self._key] = path, model
         return path
 
     def fitted(self) -> TopicModel | None:
         """The current model as it was fitted, if this application fitted it."""
-        return _FITTED.get((self.spark.sparkContext.applicationId, self.current_path() or ""))
+        path, model = _FITTED.get(self._key, (None, None))
+        return model if path == self.current_path() else None
 
     def load(self) -> TopicModel:
         """The current model (loaded once per application and version)."""
         path = self.current_path()
         if path is None:
             raise FileNotFoundError(f"no model published under {self.root}")
-        key = (self.spark.sparkContext.applicationId, path)
-        if key not in _LOADED:
-            _LOADED[key] = TopicModel.load(self.spark, path)
-        return _LOADED[key]
+        if _LOADED.get(self._key, ("",))[0] != path:
+            _LOADED[self._key] = path, TopicModel.load(self.spark, path)
+        return _LOADED[self._key][1]

@@ -48,6 +48,18 @@ def current_versions(posts: DataFrame, columns: Sequence[str] | None = None) ->
     return posts.groupBy("id").agg(picked).select(*[F.col(f"current.{c}").alias(c) for c in cols])
 
 
+def with_current_bodies(current: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add ``Body`` to current rows ``id, landed_at, ...``; rows whose body is null drop out.
+
+    Choosing versions moves only narrow columns when the bodies are fetched
+    afterwards, for the rows that are still wanted. A row is known by its id and
+    landing time; copies of it are reduced in each task before the shuffle. Filter
+    ``posts`` as the current rows were filtered, so that fewer bodies move.
+    """
+    bodies = posts.where(F.col("Body").isNotNull()).groupBy("id", "landed_at").agg(F.first("Body").alias("Body"))
+    return current.join(bodies, ["id", "landed_at"])
+
+
 def distinct_rows(posts: DataFrame) -> DataFrame:
     """Drop exact repeated rows (all columns equal, nulls equal to nulls).
 

@@ -17,7 +17,7 @@ from topiclake import schemas
 from topiclake.operators.model import ModelStore, TrainParams
 from topiclake.operators.posts import lake_columns
 from topiclake.plans import scoring, training
-from topiclake.sources.delimited import read_delimited, write_delimited
+from topiclake.sources.delimited import read_delimited, read_published, write_delimited
 from topiclake.sources.lake import publish_single_csv, write_parquet
 from topiclake.sources.tables import read_parquet_tree
 
@@ -139,7 +139,7 @@ def daily_topic_report(spark: SparkSession, post_source: str, layout: LakeLayout
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The published report with its header, typed ``topic string, qty bigint``."""
-    return spark.read.option("header", "true").schema(REPORT_SCHEMA).csv(path)
+    return read_published(spark, path, REPORT_SCHEMA)
 
 
 def numbered_lines(df: DataFrame, limit: int | None = None, line_col: str = "line") -> DataFrame:

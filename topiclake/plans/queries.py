@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from topiclake import schemas, storage
 from topiclake.functions.text import clean_body, distinct_tag_names, model_text, parse_tags, strip_html
 from topiclake.operators import features as feat
-from topiclake.operators import activity, metrics, quality, sketches
+from topiclake.operators import activity, history, links, metrics, quality, routing, sketches
 from topiclake.operators.joins import bounded_broadcast
 from topiclake.operators.model import ModelStore, TopicModel, TrainParams
 from topiclake.operators.posts import (
@@ -28,13 +28,12 @@ from topiclake.operators.posts import (
     current_versions,
     distinct_rows,
     of_type,
-    with_body,
 )
 from topiclake.operators.tags import tag_counts as count_tags
 from topiclake.operators.tags import tag_pairs, tag_rows, top_ranked
 from topiclake.plans import jobs, scoring, training
 from topiclake.plans.jobs import LakeLayout
-from topiclake.sources.delimited import read_delimited, write_delimited
+from topiclake.sources.delimited import publish_folder, read_delimited, read_published, write_delimited
 from topiclake.sources.lake import checkpoint_table, publish_single_csv
 from topiclake.sources.tables import read_table
 
@@ -107,6 +106,17 @@ def current_posts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def post_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of a post that was current at some time, with its time span; written to the lake."""
+    path = layout(spark, root).path("lake", "post_history")
+    return checkpoint_table(history.post_history(posts_table(spark, root)), path, persist=False)
+
+
+def broken_post_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links of current posts to no post or user, or to another question's answer."""
+    return links.broken_links(posts_table(spark, root), users_table(spark, root))
+
+
 def dedupe_posts(spark: SparkSession, root: str) -> DataFrame:
     """Delivered post rows with exact repeats removed; all versions kept."""
     return distinct_rows(posts_table(spark, root))
@@ -191,8 +201,8 @@ def clean_post_text_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _question_texts(spark: SparkSession, root: str) -> DataFrame:
-    rows = current_question_rows(spark, root, ["PostTypeId", "Body", "LastEditDate", "landed_at"])
-    return with_body(rows).select("id", model_text("Body").alias("text"))
+    questions = training.questions_with_body(posts_table(spark, root), post_types_table(spark, root))
+    return questions.select("id", model_text("Body").alias("text"))
 
 
 def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -245,6 +255,11 @@ def unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
     return activity.unanswered_questions(posts_table(spark, root), post_types_table(spark, root))
 
 
+def route_questions(spark: SparkSession, root: str) -> DataFrame:
+    """The five users whose accepted answers best cover the tags of each unanswered question."""
+    return routing.route_questions(posts_table(spark, root), post_types_table(spark, root), users_table(spark, root))
+
+
 # Training examples and features --------------------------------------------------------
 
 
@@ -266,7 +281,7 @@ def split_questions(spark: SparkSession, root: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """The classifier's vocabulary over the training rows: ``term, idx, count``."""
-    return feat.vocabulary(train_documents_with_terms(spark, root)).select("term", "idx", "count")
+    return feat.vocabulary(written_train_terms(spark, root)).select("term", "idx", "count")
 
 
 def term_count_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -392,10 +407,15 @@ def retrain_drift(spark: SparkSession, root: str) -> DataFrame:
     return training.drift(earlier, posts, types, ModelStore(spark, layout(spark, root).path("drift")))
 
 
+def tune_topic_model(spark: SparkSession, root: str) -> DataFrame:
+    """Try three strengths of regularisation on validation posts; the winner is saved apart from the served model."""
+    return training.tune(documents(spark, root), ModelStore(spark, layout(spark, root).path("tuned")))
+
+
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of the fitted model and of its saved and reloaded copy, per held-out example."""
     store = ModelStore(spark, layout(spark, root).models)
-    model = store.fitted() or training.train(documents(spark, root), None, store)[0]
+    model = store.fitted() or TopicModel.fit(documents(spark, root).where(F.col("split") == "train"))
     path = layout(spark, root).path("checkpoints", "model_roundtrip")
     model.save(path)
     reloaded = TopicModel.load(spark, path)
@@ -416,6 +436,18 @@ def score_posts_reference_mode(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score_current(posts_table(spark, root), served_model(spark, root), clean=False)
 
 
+def suggest_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The five likeliest tags that each current question does not carry yet."""
+    questions = training.questions_with_body(posts_table(spark, root), post_types_table(spark, root))
+    return scoring.suggest_tags(questions, served_model(spark, root))
+
+
+def topic_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per predicted topic and creation week, with the change from the week before."""
+    scored = scoring.score_current(posts_table(spark, root), served_model(spark, root), carry=["CreationDate"])
+    return scoring.topic_trends(scored)
+
+
 def top_predicted_topics(spark: SparkSession, root: str) -> DataFrame:
     """The five topics assigned to the most current posts."""
     counts = scoring.topic_counts(score_posts(spark, root))
@@ -424,7 +456,7 @@ def top_predicted_topics(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_tag_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per tag: how often a current question's predicted topic is one of its own tags."""
-    questions = current_question_rows(spark, root, ["PostTypeId", *scoring.SCORE_COLUMNS])
+    questions = training.questions_with_body(posts_table(spark, root), post_types_table(spark, root))
     scored = scoring.score(questions, served_model(spark, root))
     per_tag = scored.select(
         F.explode(distinct_tag_names("Tags")).alias("tag"),
@@ -473,15 +505,13 @@ def daily_topic_report(spark: SparkSession, root: str) -> DataFrame:
 def report_top_topics(spark: SparkSession, root: str) -> DataFrame:
     """The five most frequent topics of the freshly published report file."""
     daily_topic_report(spark, root)
-    report = spark.read.option("header", "true").option("inferSchema", "true").csv(layout(spark, root).report)
-    report = report.select("topic", F.col("qty").cast("long").alias("qty"))
-    return top_ranked(report, 5, scoring.report_order())
+    return top_ranked(jobs.read_report(spark, layout(spark, root).report), 5, scoring.report_order())
 
 
 def report_preview_headerless(spark: SparkSession, root: str) -> DataFrame:
     """The first 100 lines of the published report, read without a header option."""
     daily_topic_report(spark, root)
-    raw = spark.read.option("header", "false").csv(layout(spark, root).report)
+    raw = read_published(spark, layout(spark, root).report, "_c0 string, _c1 string", header=False)
     return jobs.numbered_lines(raw, limit=100)
 
 
@@ -490,8 +520,18 @@ def publish_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     path = layout(spark, root).path("reports", "tag_counts.csv")
     order = [F.col("questions").desc(), F.col("tag").asc()]
     publish_single_csv(tag_counts(spark, root), path, order)
-    back = spark.read.option("header", "true").schema("tag string, questions bigint").csv(path)
-    return jobs.numbered_lines(back)
+    return jobs.numbered_lines(read_published(spark, path, "tag string, questions bigint"))
+
+
+PUBLISHED_SCORES = "id bigint, CreationDate date, Title string, Tags string, topic string"
+
+
+def publish_scored_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Every scored post with its topic as a folder of CSV files for readers outside the lake, read back."""
+    model = served_model(spark, root)
+    scored = scoring.score_current(posts_table(spark, root), model, carry=["CreationDate", "Title"])
+    rows = scored.select("id", "CreationDate", "Title", "Tags", "topic")
+    return read_published(spark, publish_folder(rows, layout(spark, root).path("reports"), "scored_posts"), PUBLISHED_SCORES)
 
 
 def weekly_retrain(spark: SparkSession, root: str) -> DataFrame:

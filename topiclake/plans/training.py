@@ -9,17 +9,24 @@ the explode comes last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topiclake.functions.split import split_side
+from topiclake.functions.split import split_bucket, split_side
 from topiclake.functions.text import model_text, tag_names
 from topiclake.operators import metrics
 from topiclake.operators.model import ModelStore, TopicModel, TrainParams
-from topiclake.operators.posts import current_versions, of_type, with_body
+from topiclake.operators.posts import current_versions, of_type, with_current_bodies
 
-DOC_COLUMNS = ["PostTypeId", "Body", "Tags", "LastEditDate", "landed_at"]
+#: Strengths of the L2 penalty to try.
+STRENGTHS = (0.0, 0.001, 0.01)
+#: Training posts in this hash bucket choose between candidates.
+VALIDATION_BUCKET = 8
+QUESTION_COLUMNS = ["PostTypeId", "Tags", "LastEditDate", "landed_at"]
 
 
 def tag_positions(tags_col: str = "Tags"):
@@ -29,18 +36,19 @@ def tag_positions(tags_col: str = "Tags"):
     return F.filter(indexed, lambda s: s["tag"] != F.lit(""))
 
 
-def current_questions(posts: DataFrame, post_types: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Current versions of posts whose type is ``Question``."""
-    cols = columns or DOC_COLUMNS
-    return of_type(current_versions(posts, cols), post_types)
+def questions_with_body(posts: DataFrame, post_types: DataFrame, tagged: bool = False) -> DataFrame:
+    """``id, Tags, Body`` and version columns of the current questions that have a body, and with ``tagged`` a tag."""
+    questions = of_type(current_versions(posts, QUESTION_COLUMNS), post_types)
+    if tagged:
+        questions = questions.where(F.size(tag_positions()) > 0)
+    return with_current_bodies(questions, of_type(posts, post_types))
 
 
 def question_documents(posts: DataFrame, post_types: DataFrame, strict: bool = False) -> DataFrame:
     """``id, text, tags, split``: one document per current question with a body and a tag."""
-    docs = with_body(current_questions(posts, post_types)).select(
-        "id", model_text("Body", strict=strict).alias("text"), tag_positions().alias("tags")
+    return questions_with_body(posts, post_types, tagged=True).select(
+        "id", model_text("Body", strict=strict).alias("text"), tag_positions().alias("tags"), split_side("id").alias("split")
     )
-    return docs.where(F.size("tags") > 0).withColumn("split", split_side("id"))
 
 
 def explode_examples(docs: DataFrame, *keep: str) -> DataFrame:
@@ -84,6 +92,43 @@ def train(
     return model, docs.sparkSession.createDataFrame(rows, evaluation.schema)
 
 
+def tune(
+    docs: DataFrame, store: ModelStore, strengths: Sequence[float] = STRENGTHS, params: TrainParams | None = None
+) -> DataFrame:
+    """Choose the strength of the L2 penalty on part of the ``train`` documents, then judge the winner once on ``test``.
+
+    Each candidate is fitted without the validation part: its vocabulary, term
+    weights and labels too. The highest F1 there wins, ties going to the weaker
+    penalty. The winner is fitted again on all ``train`` documents and published to
+    ``store``, which should not be the one that serves. Returns one row per
+    strength; the test columns are null unless it was chosen.
+    """
+    params = params or TrainParams()
+    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        known = docs.where(F.col("split") == "train")
+        validation = split_bucket("id") == VALIDATION_BUCKET
+        candidates = [replace(params, reg_param=s) for s in sorted(strengths)]
+        scores = []
+        for model in TopicModel.fit_each(known.where(~validation), candidates):
+            score = evaluate(model, known.where(validation)).first()
+            scores.append((score.rows, score.accuracy, score.f1) if score else (0, None, None))
+        best = max(range(len(scores)), key=lambda i: (scores[i][2] or 0.0, -i))
+        winner = TopicModel.fit(known, candidates[best])
+        test = evaluate(winner, docs.where(F.col("split") == "test")).first()
+        store.publish(winner)
+    finally:
+        docs.unpersist()
+    judged = (test.accuracy, test.f1) if test else (None, None)
+    rows = [
+        (p.reg_param, *score, i == best, *(judged if i == best else (None, None)))
+        for i, (p, score) in enumerate(zip(candidates, scores, strict=True))
+    ]
+    return docs.sparkSession.createDataFrame(
+        rows, "strength double, rows bigint, accuracy double, f1 double, chosen boolean, test_accuracy double, test_f1 double"
+    )
+
+
 def predict_documents(model: TopicModel, docs: DataFrame) -> DataFrame:
     """Documents with ``prediction``, ``predicted_tag`` and ``confidence``."""
     return model.transform(docs).drop("rawPrediction", "probability")

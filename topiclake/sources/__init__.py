@@ -1,21 +1,20 @@
 """Readers and writers: Parquet tables and trees, delimited text, JDBC and lake sinks."""
 
-from topiclake.sources.delimited import read_csv, read_delimited, write_csv, write_delimited
+from topiclake.sources.delimited import publish_folder, read_delimited, read_published, write_delimited
 from topiclake.sources.jdbc import read_table as read_jdbc_table
-from topiclake.sources.lake import checkpoint_table, publish_single_csv, read_single_csv, write_parquet
+from topiclake.sources.lake import checkpoint_table, publish_single_csv, write_parquet
 from topiclake.sources.tables import read_parquet, read_parquet_tree, read_table
 
 __all__ = [
     "checkpoint_table",
+    "publish_folder",
     "publish_single_csv",
-    "read_csv",
     "read_delimited",
     "read_jdbc_table",
     "read_parquet",
     "read_parquet_tree",
-    "read_single_csv",
+    "read_published",
     "read_table",
-    "write_csv",
     "write_delimited",
     "write_parquet",
 ]

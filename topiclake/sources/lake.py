@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from topiclake import storage
+from topiclake.sources.delimited import PUBLISHED_OPTIONS
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "snappy") -> None:
@@ -32,10 +33,10 @@ def publish_single_csv(df: DataFrame, path: str, order_by: list[Column | str]) -
     """Publish a small result as exactly one CSV file with a header at ``path``.
 
     The rows are sorted into one partition and written to a scratch folder
-    created for this run next to the target; the single part file is then
-    copied over the target file (replacing an earlier report in place) and
-    the scratch folder is removed. Meant for report-sized results: all rows
-    pass through one task.
+    created for this run next to the target; a copy of the single part file then
+    takes the target's place in one step, so readers see the earlier report or the
+    new one, and the scratch folder is removed. Meant for report-sized results: all
+    rows pass through one task.
     """
     spark = df.sparkSession
     parent = path.rstrip("/").rsplit("/", 1)[0]
@@ -45,22 +46,12 @@ def publish_single_csv(df: DataFrame, path: str, order_by: list[Column | str]) -
             df.repartition(1)
             .sortWithinPartitions(*order_by)
             .write.mode("errorifexists")
-            .option("header", "true")
+            .options(**PUBLISHED_OPTIONS)
             .csv(scratch)
         )
         parts = storage.list_files(spark, scratch, ".csv")
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file in {scratch}, found {len(parts)}")
-        storage.copy_file_over(spark, parts[0], path)
+        storage.replace_file(spark, parts[0], path)
     finally:
         storage.delete_own(spark, scratch)
-
-
-def read_single_csv(spark: SparkSession, path: str, header: bool = True, schema=None) -> DataFrame:
-    """Read one CSV file; with ``header`` names come from its first line."""
-    reader = spark.read.option("header", str(header).lower())
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif header:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)

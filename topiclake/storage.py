@@ -81,11 +81,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    _rename_over(spark, fs, fresh, p)
+
+
+def _rename_over(spark: SparkSession, fs, source, target) -> None:
+    """Put one file in the place of another in a single step."""
+    jvm = spark.sparkContext._jvm
     rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
     how = spark.sparkContext._gateway.new_array(rename, 1)
     how[0] = rename.OVERWRITE
     files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    files.rename(fresh, p, how)
+    files.rename(source, target, how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -112,18 +118,20 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     )
 
 
-def copy_file_over(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file onto ``target``, replacing the target's content in place."""
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Put a copy of one file in the place of ``target``; readers see the earlier file or the new one."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     sfs, sp = _fs(spark, source)
     tp = jvm.org.apache.hadoop.fs.Path(target)
+    fresh = jvm.org.apache.hadoop.fs.Path(f"{target}.{uuid.uuid4().hex[:12]}.tmp")
     # A private (uncached) instance, so that switching off the checksum side
     # file of checksummed local file systems affects this copy only.
     tfs = jvm.org.apache.hadoop.fs.FileSystem.newInstance(tp.toUri(), conf)
     try:
         tfs.setWriteChecksum(False)
-        jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, sp, tfs, tp, False, True, conf)
+        jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, sp, tfs, fresh, False, True, conf)
+        _rename_over(spark, tfs, fresh, tp)
     finally:
         tfs.close()
 
