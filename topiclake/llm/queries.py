@@ -1,6 +1,6 @@
 """Named analyses of a documents table, each ``(spark, root) -> DataFrame``.
 
-``root`` holds ``documents``, ``labels`` and ``embeddings`` as Parquet. Tokenizer
+``root`` holds ``documents``, ``labels``, ``embeddings`` and ``benchmark`` as Parquet. Tokenizer
 files come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclake.llm import byte_pairs, language_model, near_duplicates, neighbours, packing, quality, repeated_passages, surrogates, syncmers, toxicity
+from topiclake.llm import byte_pairs, language_model, near_duplicates, neighbours, packing, quality, ranked_search, repeated_passages, sharding, surrogates, syncmers, toxicity
 from topiclake.sources.tables import read_table
 
 #: Words that mark a labelled toxic document as an insult to a person or as contempt.
@@ -19,6 +19,7 @@ INSULTS = ["clown", "idiot", "loser", "moron", "scum"]
 CONTEMPT = ["disgusting", "pathetic", "stupid", "trash", "worthless"]
 #: A document needs this probability of at least the middle grade to be kept.
 KEEP_QUALITY = 0.5
+SHARDS = 16
 #: Replace in production: the key decides which surrogates stand for which entities.
 SURROGATE_KEY = "topiclake"
 
@@ -96,3 +97,14 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with personal data and secrets replaced by surrogates."""
     return surrogates.replace_personal_data(read_table(spark, root, "documents"), SURROGATE_KEY)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that score highest on the terms of each benchmark item."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 16 shards of near equal bytes, each of similar source, language and length."""
+    placed = sharding.shard_documents(read_table(spark, root, "documents"), ["source", "lang", "n_chars"], SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -96,10 +96,14 @@ class Words:
         return np.repeat(np.arange(len(self.per_text)), self.per_text)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of lower-cased ``data`` with a 64-bit hash of each word's bytes."""
+def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None = None) -> Words:
+    """Words of lower-cased ``data`` with a 64-bit hash of each word's bytes.
+
+    ``inside`` marks the bytes that words consist of: all but white space by default.
+    """
     n = len(data)
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    if inside is None:
+        inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     joined = np.zeros(n + 1, bool)  # byte i continues the word of byte i - 1
     if n:
         joined[1:n] = inside[1:] & inside[:-1]
