@@ -20,8 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topiclake.llm.textarrays import slices
+
 #: Text bytes per block.
 BLOCK_BYTES = 12 << 20
+#: Text bytes of a block that are worked on at once.
+SLICE_BYTES = 1 << 20
 
 PACKED = "part int, block int, rows binary"
 ANSWERS = "block int, rows binary"
@@ -89,7 +93,5 @@ def with_answers(blocks: DataFrame, answers: DataFrame, apply: Callable[[pa.Tabl
 
 
 def block_slices(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The texts of a block in slices of a few megabytes."""
-    from topiclake.llm.textarrays import slices
-
-    return slices(iter(table.to_batches()))
+    """The texts of a block in slices, whose arrays take about a hundred bytes for each byte of text."""
+    return slices(iter(table.to_batches()), limit=SLICE_BYTES)

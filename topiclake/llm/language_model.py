@@ -1,8 +1,8 @@
 """Language-model scores by prediction by partial matching (PPM).
 
-A trie of byte contexts is counted over the training documents. The next byte
-is predicted from the longest context seen; where the byte is new there, the
-model escapes to the next shorter context with probability
+A trie of byte contexts is counted over the training documents, for each length in
+``ORDERS``. The next byte is predicted from the longest context seen; where the byte
+is new there, the model escapes to the next shorter one with probability
 ``distinct / (total + distinct)`` (method C), leaving out the symbols that the
 longer context has already offered (exclusion). The log probabilities of all
 bytes add up to a document's score.
@@ -27,15 +27,14 @@ from pyspark.sql import functions as F
 from topiclake.llm import blocks
 from topiclake.llm.textarrays import Words, find_words, lower_ascii, text_bytes
 
-#: Bytes of context. At most five, so that a context, its next byte and a text's number fit one integer.
-ORDER = 4
-_TEXT_BITS = 16
+#: Bytes of context, from the longest to none. At most six, so that a context and its next byte fit one integer.
+ORDERS = (6, 4, 2, 1, 0)
 #: Added to each word count in the unigram baseline.
 SMOOTHING = 0.1
 
 _END = 10
 _WORD = np.uint64(1 << 63)
-_ROW = np.dtype([("key", "<u8"), ("symbol", "u1"), ("count", "<u4")])
+_ROW = np.dtype([("key", "<u8"), ("symbol", "u1"), ("count", "<u8")])
 _TOTALS = -1  # the block number under which corpus totals travel
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, word_logs double, score double"
@@ -74,7 +73,7 @@ def _grams(stream: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndar
     return gram[scored], np.diff(offsets) - order
 
 
-def _edges(gram: np.ndarray, order: int, k: int) -> np.ndarray:
+def _edges(gram: np.ndarray, k: int) -> np.ndarray:
     """The last ``k`` context bytes with a leading 1 that tells the length, then the symbol."""
     return (gram & np.uint64((1 << (8 * (k + 1))) - 1)) | np.uint64(1 << (8 * (k + 1)))
 
@@ -97,16 +96,15 @@ def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _summed_scores(gram: np.ndarray, per_text: np.ndarray, log10) -> np.ndarray:
-    """Sum each text's log probabilities, looking up every distinct gram of the slice once."""
-    text = np.repeat(np.arange(len(per_text), dtype=np.uint64), per_text)
-    both = np.sort((gram << np.uint64(_TEXT_BITS)) | text)
-    gram = both >> np.uint64(_TEXT_BITS)
-    new = np.r_[True, gram[1:] != gram[:-1]]
-    each = log10(gram[new])[np.cumsum(new) - 1]
-    return np.bincount((both & np.uint64((1 << _TEXT_BITS) - 1)).astype(np.int64), each, len(per_text))
+    """Sum each text's log probabilities, looking up every distinct gram of the slice once, in ascending order."""
+    codes, unique = pd.factorize(gram)
+    order = np.argsort(unique)
+    each = np.empty(len(unique))
+    each[order] = log10(unique[order])
+    return np.bincount(np.repeat(np.arange(len(per_text)), per_text), each[codes], len(per_text))
 
 
-def request(table: pa.Table, parts: int, order: int) -> pa.Table:
+def request(table: pa.Table, parts: int, orders: tuple[int, ...]) -> pa.Table:
     """A block's distinct words and context edges, counted in its training documents."""
     words_seen, grams_seen = [], []
     for batch in blocks.block_slices(table):
@@ -115,13 +113,13 @@ def request(table: pa.Table, parts: int, order: int) -> pa.Table:
         words = find_words(data, offsets)
         learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)
         words_seen.append(_counted(words.hashes | _WORD, np.repeat(learn, words.per_text)))
-        gram, per_text = _grams(*_stream(data, words, order), order)
+        gram, per_text = _grams(*_stream(data, words, orders[0]), orders[0])
         grams_seen.append(_counted(gram, np.repeat(learn, per_text)))
     word, n_word = _summed(*map(np.concatenate, zip(*words_seen)))
     gram, n_gram = _summed(*map(np.concatenate, zip(*grams_seen)))
     rows = [_rows(word, 0, n_word)]
-    for k in range(order, -1, -1):
-        edge, n_gram = _summed(_edges(gram, order, k), n_gram)
+    for k in orders:
+        edge, n_gram = _summed(_edges(gram, k), n_gram)
         rows.append(_rows(edge >> np.uint64(8), edge & np.uint64(255), n_gram))
         gram = edge
     learnt = table.filter(pa.compute.invert(table.column("held_out"))).num_rows
@@ -148,7 +146,7 @@ def _gathered(keys: np.ndarray) -> np.ndarray:
 
 def _rows(key: np.ndarray, symbol: np.ndarray | int, count: np.ndarray) -> np.ndarray:
     out = np.empty(len(key), _ROW)
-    out["key"], out["symbol"], out["count"] = key, symbol, np.minimum(count, 0xFFFFFFFF)
+    out["key"], out["symbol"], out["count"] = key, symbol, count
     return out
 
 
@@ -176,8 +174,8 @@ def reply(table: pa.Table) -> pa.Table:
 class Trie:
     """The context edges that one block needs, with escape probabilities after exclusion."""
 
-    def __init__(self, rows: np.ndarray, order: int):
-        self.order = order
+    def __init__(self, rows: np.ndarray, orders: tuple[int, ...]):
+        self.orders = orders
         edge = (rows["key"] << np.uint64(8)) | rows["symbol"]
         by = np.argsort(edge)
         self.edge, self.count = edge[by], rows["count"][by].astype(np.float64)
@@ -186,14 +184,13 @@ class Trie:
         self.node = node[start]
         self.distinct = np.diff(np.r_[start, len(node)]).astype(np.float64)
         self.total = np.add.reduceat(self.count, start) if len(start) else self.count
-        # What a context's own symbols sum to in the context one byte shorter: all of that is excluded there.
-        bits = np.zeros(len(node), np.int64)
-        for k in range(1, order + 1):
-            bits[node >= np.uint64(1 << (8 * k))] = 8 * k
-        shorter = np.maximum(bits - 8, 0).astype(np.uint64)
+        # What a context's own symbols sum to in the next shorter context: all of that is excluded there.
+        shorter = np.zeros(len(node), np.uint64)
+        for longer, k in zip(orders[-2::-1], orders[:0:-1]):
+            shorter[node >= np.uint64(1 << (8 * longer))] = 8 * k
         parent = (node & ((np.uint64(1) << shorter) - np.uint64(1))) | (np.uint64(1) << shorter)
         inherited = self._counts((parent << np.uint64(8)) | (self.edge & np.uint64(255)))
-        self.excluded = np.add.reduceat(np.where(bits > 0, inherited, 0), start) if len(start) else self.count
+        self.excluded = np.add.reduceat(np.where(node > 1, inherited, 0), start) if len(start) else self.count
 
     def _counts(self, edge: np.ndarray) -> np.ndarray:
         if not len(self.edge):
@@ -204,33 +201,31 @@ class Trie:
     def log10(self, gram: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's last byte after the bytes before it."""
         out = np.zeros(len(gram))
-        open_ = np.ones(len(gram), bool)
+        left = np.arange(len(gram))  # still without a prediction
         taken, seen = np.zeros(len(gram)), np.zeros(len(gram))  # excluded total and symbols
-        for k in range(self.order, -1, -1):
-            edge = _edges(gram, self.order, k)
+        for k in self.orders if len(self.node) else ():
+            edge = _edges(gram[left], k)
             node = edge >> np.uint64(8)
-            at = np.minimum(np.searchsorted(self.node, node), max(len(self.node) - 1, 0))
-            known = open_ & (self.node[at] == node) if len(self.node) else np.zeros(len(gram), bool)
-            total = np.where(known, self.total[at] if len(self.node) else 0, 0) - taken
-            distinct = np.where(known, self.distinct[at] if len(self.node) else 0, 0) - seen
-            count = self._counts(edge)
-            mass = np.maximum(total + distinct, 1e-300)
-            hit = known & (count > 0)
-            out[hit] += np.log10(count[hit] / mass[hit])
+            at = np.minimum(np.searchsorted(self.node, node), len(self.node) - 1)
+            known = self.node[at] == node
+            total, distinct = self.total[at] - taken, self.distinct[at] - seen
+            count = np.where(known, self._counts(edge), 0)
+            hit = count > 0
             escape = known & ~hit & (distinct > 0)
-            out[escape] += np.log10(distinct[escape] / mass[escape])
-            open_ &= ~hit
-            taken = np.where(known, self.excluded[at] if len(self.node) else 0, taken)
-            seen = np.where(known, self.distinct[at] if len(self.node) else 0, seen)
-        out[open_] -= np.log10(np.maximum(256 - seen[open_], 1))
+            mass = np.maximum(total + distinct, 1e-300)
+            out[left[hit]] += np.log10(count[hit] / mass[hit])
+            out[left[escape]] += np.log10(distinct[escape] / mass[escape])
+            taken, seen = np.where(known, self.excluded[at], taken)[~hit], np.where(known, self.distinct[at], seen)[~hit]
+            left = left[~hit]
+        out[left] -= np.log10(np.maximum(256 - seen, 1))
         return out
 
 
-def score(table: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+def score(table: pa.Table, answers: pa.Table, orders: tuple[int, ...]) -> pa.Table:
     """Score a block's documents with the counts fetched for it."""
     rows, _ = blocks.unpack(answers, _ROW)
     is_word = rows["key"] >= _WORD
-    known, trie = rows[is_word], Trie(rows[~is_word], order)
+    known, trie = rows[is_word], Trie(rows[~is_word], orders)
     known = known[np.argsort(known["key"])]
 
     def logs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -247,7 +242,7 @@ def score(table: pa.Table, answers: pa.Table, order: int) -> pa.Table:
         codes, unique = pd.factorize(words.hashes | _WORD)
         word_log, word_known = logs(unique)
         text = words.texts
-        gram, per_text = _grams(*_stream(data, words, order), order)
+        gram, per_text = _grams(*_stream(data, words, orders[0]), orders[0])
         n = len(per_text)
         out.append(pa.table({
             "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
@@ -259,19 +254,21 @@ def score(table: pa.Table, answers: pa.Table, order: int) -> pa.Table:
     return pa.concat_tables(out)
 
 
-def score_documents(documents: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column, orders: tuple[int, ...] = ORDERS) -> DataFrame:
     """Score every document by a model learnt from those where ``held_out`` is false.
 
     Returns one row per document: ``n_tokens`` (words and the end), ``n_known``
     (those that occur in training documents), ``train_tokens``, ``base_score``
     (a smoothed unigram model's log10 probability) and ``score`` (the PPM
-    model's). Repeated rows are scored each; other columns are ignored; an empty
+    model's). ``orders`` are the context lengths in falling order, ending with 0.
+    A block's documents are held in memory, so a text may have up to some hundred
+    megabytes. Repeated rows are scored each; other columns are ignored; an empty
     table gives an empty result. Without training documents every byte costs
     log10(256).
     """
     docs, count = blocks.in_blocks(documents, "doc_id", "text", held_out.alias("held_out"))
-    answers = blocks.ask(docs, lambda t: request(t, count, order), reply)
-    scored = blocks.with_answers(docs, answers.where(F.col("block") != _TOTALS), lambda t, a: score(t, a, order), SCORES)
+    answers = blocks.ask(docs, lambda t: request(t, count, orders), reply)
+    scored = blocks.with_answers(docs, answers.where(F.col("block") != _TOTALS), lambda t, a: score(t, a, orders), SCORES)
     number = lambda at: F.split(F.col("rows").cast("string"), " ")[at].cast("long")
     totals = answers.where(F.col("block") == _TOTALS).agg(
         F.coalesce(F.sum(number(0)), F.lit(0)).alias("train_tokens"),

@@ -70,14 +70,15 @@ def fit_grader(rated: DataFrame, sample_rows: int = SAMPLE_ROWS, rounds: int = 1
     """Fit on at most ``sample_rows`` rows of ``(doc_id, text, grade)``, those with the lowest hash of their id.
 
     Rows with a null text or grade are left out. Grades must be whole numbers
-    from 0. With fewer than two grades every document gets the grade seen.
+    from 0. With fewer than two grades every document gets the grade seen; without any
+    rating nothing speaks against a document, and all get grade 1.
     """
     rows = (rated.dropna(subset=["text", "grade"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
             .select("doc_id", "text", F.col("grade").cast("int")).toArrow())
     grade = rows.column("grade").to_numpy()
     top = int(grade.max(initial=0))
     if not top or len(np.unique(grade)) < 2:
-        return Grader(np.zeros(BUCKETS), np.full(max(top, 1), -30.0 if top else 30.0))
+        return Grader(np.zeros(BUCKETS), np.full(max(top, 1), -30.0 if top or not len(grade) else 30.0))
     parts = [(*features(batch.column("text")), batch.num_rows) for batch in slices(iter(rows.to_batches()))]
     shift = np.r_[0, np.cumsum([p[3] for p in parts])].astype(np.int64)
     text = np.concatenate([p[0] + s for p, s in zip(parts, shift)])

@@ -7,27 +7,38 @@ files come from the folder that the environment variable ``TOKENIZER_DIR`` names
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topiclake import storage
 from topiclake.llm import byte_pairs, language_model, near_duplicates, neighbours, packing, quality, ranked_search, repeated_passages, sharding, surrogates, syncmers, toxicity
 from topiclake.sources.tables import read_table
 
-#: Words that mark a labelled toxic document as an insult to a person or as contempt.
-INSULTS = ["clown", "idiot", "loser", "moron", "scum"]
-CONTEMPT = ["disgusting", "pathetic", "stupid", "trash", "worthless"]
 #: A document needs this probability of at least the middle grade to be kept.
 KEEP_QUALITY = 0.5
 SHARDS = 16
-#: Replace in production: the key decides which surrogates stand for which entities.
-SURROGATE_KEY = "topiclake"
 
 
 def ranks(spark: SparkSession) -> dict[bytes, int]:
     return byte_pairs.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that decides which surrogates stand for which entities.
+
+    It comes from the environment variable ``SURROGATE_KEY``. Without it a random key is
+    made once and kept in the session's shared folder, which only the jobs may read.
+    """
+    if key := os.environ.get("SURROGATE_KEY"):
+        return key
+    path = f"{storage.shared_root(spark)}/topiclake/surrogate-key"
+    if not storage.exists(spark, path):
+        storage.write_text(spark, path, secrets.token_hex(32))
+    return storage.read_text(spark, path)
+
+
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document by a PPM model learnt from nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
@@ -40,15 +51,13 @@ def syncmer_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxicity_categories(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of insult, contempt and toxicity for every document, and whether it is toxic."""
+    """Probability that each document is unusable, then that it is toxic given that, and whether it is toxic."""
     documents = read_table(spark, root, "documents")
-    word = lambda words: F.coalesce(F.lower("text").rlike(rf"\b({'|'.join(words)})\b").cast("int"), F.lit(0))
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic").dropna()
+    labels = read_table(spark, root, "labels").select("doc_id", (1 - F.col("quality")).alias("unusable"), "toxic").dropna()
     # Only the labelled rows that the fit will take are joined with their texts.
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.SAMPLE_ROWS)
-    labelled = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select(
-        "doc_id", "text", (F.col("toxic") * word(INSULTS)).alias("insult"), (F.col("toxic") * word(CONTEMPT)).alias("contempt"), "toxic")
-    chain = toxicity.fit_chain(labelled, ["insult", "contempt", "toxic"])
+    labelled = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    chain = toxicity.fit_chain(labelled, ["unusable", "toxic"])
     return toxicity.toxicity(documents, chain).withColumn("is_toxic", F.col("toxic") >= 0.5)
 
 
@@ -96,7 +105,7 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with personal data and secrets replaced by surrogates."""
-    return surrogates.replace_personal_data(read_table(spark, root, "documents"), SURROGATE_KEY)
+    return surrogates.replace_personal_data(read_table(spark, root, "documents"), surrogate_key(spark))
 
 
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:

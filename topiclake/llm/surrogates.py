@@ -7,6 +7,10 @@ digit, names their gender, script and letter case). So, for one key, the same
 entity gets the same surrogate in every document, different entities of a type
 get different ones, and nothing is replaced by itself unless no other value
 exists. That holds by construction, without a table of all entities.
+
+Names are known by the title before them. Wherever else a text has such a name, with or
+without the title, it gets the same surrogate. A person whom a text never gives a title
+is not found.
 """
 
 from __future__ import annotations
@@ -115,12 +119,15 @@ class Surrogates:
         for place, name in enumerate(names):
             script = "cyrillic" if "А" <= name[0] <= "я" or name[0] == "Ё" else "latin"
             listed = GIVEN_NAMES[gender, script]
-            if place == 0 and len(names) > 1 and name in listed:
+            given = place == 0 and len(names) > 1
+            if given and name in listed:
                 out.append(listed[self._shift(f"{gender}{script}", listed.index(name), len(listed), 1)])
             else:
                 letters = ("абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ") if script == "cyrillic" else (_LOWER, _UPPER)
                 keep = set(GIVEN_NAMES["f", script] + GIVEN_NAMES["m", script])
-                out.append(self._same_format("name", name, lambda c: next((s for s in letters if c in s), ""), lambda n: n in keep))
+                # A given name keeps its last letter, which mostly tells the gender.
+                body, end = (name[:-1], name[-1]) if given and len(name) > 2 else (name, "")
+                out.append(self._same_format(f"name{end}", body, lambda c: next((s for s in letters if c in s), ""), lambda n: n + end in keep) + end)
         return " ".join(out)
 
     def replace(self, kind: str, text: str) -> str:
@@ -164,7 +171,21 @@ class Surrogates:
         """``text`` with every entity replaced, and how many there were."""
         if not _HINT.search(text):
             return text, 0
-        return _ENTITY.subn(lambda m: self.replace(m.lastgroup, m[0]), text)
+        people: dict[str, str] = {}
+
+        def replaced(found: re.Match) -> str:
+            surrogate = self.replace(found.lastgroup, found[0])
+            if found.lastgroup == "name":
+                people.update(zip(found[0].split(" ")[1:], surrogate.split(" ")[1:]))
+            return surrogate
+
+        done, count = _ENTITY.subn(replaced, text)
+        if not people:
+            return done, count
+        # The names are known now; the text is read again, and bare mentions are replaced beside the entities.
+        names = "|".join(map(re.escape, people))
+        again = re.compile(rf"{_ENTITY.pattern}|(?<!\w)(?P<mention>{names})(?!\w)")
+        return again.subn(lambda m: people[m[0]] if m.lastgroup == "mention" else self.replace(m.lastgroup, m[0]), text)
 
 
 def replace_personal_data(documents: DataFrame, key: str, carry: tuple[str, ...] = ()) -> DataFrame:
