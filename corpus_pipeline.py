@@ -40,7 +40,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Put surrogates in the place of personal data and secrets."""
-    return _documents(surrogates.replace_personal_data(docs, queries.SURROGATE_KEY, carry=("lang", "source")))
+    return _documents(surrogates.replace_personal_data(docs, queries.surrogate_key(spark), carry=("lang", "source")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
