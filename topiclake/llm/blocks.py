@@ -41,10 +41,14 @@ def in_blocks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return documents.select(block, F.col(id_col).alias("doc_id"), text.alias("text"), *extra), count
 
 
-def pack(rows: np.ndarray, block: int, parts: int) -> pa.Table:
-    """Rows (a structured array with a ``key`` field) as one binary value per key range."""
-    part = ((rows["key"] >> np.uint64(40)) * np.uint64(0x9E3779B1) >> np.uint64(8)) % np.uint64(parts)
-    return _pack_by(rows, part.astype(np.int64), "part", {"block": block})
+def key_range(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The range of each 64-bit hash."""
+    return (((keys >> np.uint64(40)) * np.uint64(0x9E3779B1) >> np.uint64(8)) % np.uint64(parts)).astype(np.int64)
+
+
+def pack(rows: np.ndarray, block: int, parts: int, part: np.ndarray | None = None) -> pa.Table:
+    """Rows as one binary value per key range: that of their ``key`` field, unless ``part`` tells it."""
+    return _pack_by(rows, key_range(rows["key"], parts) if part is None else part, "part", {"block": block})
 
 
 def _pack_by(rows: np.ndarray, label: np.ndarray, name: str, fixed: dict[str, int]) -> pa.Table:

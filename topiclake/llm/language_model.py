@@ -22,10 +22,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from topiclake.llm import blocks
-from topiclake.llm.textarrays import Words, find_words, lower_ascii, text_bytes
+from topiclake.llm.textarrays import Words, find_words, lower_ascii, mix, text_bytes
 
 #: Bytes of context, from the longest to none. At most six, so that a context and its next byte fit one integer.
 ORDERS = (6, 4, 2, 1, 0)
@@ -33,11 +32,13 @@ ORDERS = (6, 4, 2, 1, 0)
 SMOOTHING = 0.1
 
 _END = 10
+#: What travels: a word's hash with the highest bit set, or a context edge (see ``_edges``), and its count.
+_ROW = np.dtype([("edge", "<u8"), ("count", "<u8")])
 _WORD = np.uint64(1 << 63)
-_ROW = np.dtype([("key", "<u8"), ("symbol", "u1"), ("count", "<u8")])
-_TOTALS = -1  # the block number under which corpus totals travel
+#: Below all edges: every block asks every key range for its number of tokens and of distinct ones.
+_TOKENS, _DISTINCT = 0, 1
 
-SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, word_logs double, score double"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def _stream(data: np.ndarray, words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,58 +118,46 @@ def request(table: pa.Table, parts: int, orders: tuple[int, ...]) -> pa.Table:
         grams_seen.append(_counted(gram, np.repeat(learn, per_text)))
     word, n_word = _summed(*map(np.concatenate, zip(*words_seen)))
     gram, n_gram = _summed(*map(np.concatenate, zip(*grams_seen)))
-    rows = [_rows(word, 0, n_word)]
+    rows = []
     for k in orders:
-        edge, n_gram = _summed(_edges(gram, k), n_gram)
-        rows.append(_rows(edge >> np.uint64(8), edge & np.uint64(255), n_gram))
-        gram = edge
+        gram, n_gram = _summed(_edges(gram, k), n_gram)
+        rows.append(_rows(gram, n_gram))
     learnt = table.filter(pa.compute.invert(table.column("held_out"))).num_rows
-    rows.append(_rows(np.array([_WORD]), 0, np.array([learnt])))  # one end token per document
-    rows = np.concatenate(rows)
-    spread = rows.copy()
-    spread["key"] = _spread(rows["key"])
-    return blocks.pack(spread, table.column("block")[0].as_py(), parts)
+    rows += [_rows(np.array([_WORD]), np.array([learnt])), _rows(word, n_word)]  # one end token per document
+    # Ascending edges compress well; only their key range is told by a hash.
+    rows = np.concatenate([np.zeros(parts, _ROW), *rows[-3::-1], *rows[-2:]])
+    part = blocks.key_range(mix(_node(rows["edge"])), parts)
+    part[:parts] = np.arange(parts)
+    return blocks.pack(rows, table.column("block")[0].as_py(), parts, part)
 
 
-_ODD = 0xD6E8FEB86659FD93
-_UNSPREAD = np.uint64(pow(_ODD, -1, 1 << 64))
+def _node(edge: np.ndarray) -> np.ndarray:
+    """What is asked for together: a word, or all edges of a context."""
+    return np.where(edge >= _WORD, edge, edge >> np.uint64(8))
 
 
-def _spread(keys: np.ndarray) -> np.ndarray:
-    """A reversible shuffle of the bits, so that key ranges are equally full."""
-    keys = keys * np.uint64(_ODD)
-    return keys ^ (keys >> np.uint64(32))
-
-
-def _gathered(keys: np.ndarray) -> np.ndarray:
-    return (keys ^ (keys >> np.uint64(32))) * _UNSPREAD
-
-
-def _rows(key: np.ndarray, symbol: np.ndarray | int, count: np.ndarray) -> np.ndarray:
-    out = np.empty(len(key), _ROW)
-    out["key"], out["symbol"], out["count"] = key, symbol, count
+def _rows(edge: np.ndarray, count: np.ndarray) -> np.ndarray:
+    out = np.empty(len(edge), _ROW)
+    out["edge"], out["count"] = edge, count
     return out
 
 
 def reply(table: pa.Table) -> pa.Table:
     """Add up what all blocks counted; give each block all symbols after the contexts it holds."""
     rows, block = blocks.unpack(table, _ROW)
-    order = np.lexsort((rows["symbol"], rows["key"]))
-    key, symbol, count = rows["key"][order], rows["symbol"][order], rows["count"][order].astype(np.int64)
-    new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (symbol[1:] != symbol[:-1])])
-    key, symbol, count = key[new], symbol[new], np.add.reduceat(count, new)
-    seen = count > 0
-    key, symbol, count = key[seen], symbol[seen], count[seen]
-    is_word = _gathered(key) >= _WORD
-    n_words, n_distinct = int(count[is_word].sum()), int(is_word.sum())
-    asked = pd.DataFrame({"block": block, "key": rows["key"]}).drop_duplicates()
-    first = np.searchsorted(key, asked["key"].to_numpy(), "left")
-    n = np.searchsorted(key, asked["key"].to_numpy(), "right") - first
+    edge, count = _summed(rows["edge"], rows["count"])
+    edge, count = edge[count > 0], count[count > 0]
+    is_word = edge >= _WORD
+    totals = _rows(np.array([_TOKENS, _DISTINCT]), np.array([count[is_word].sum(), is_word.sum()]))
+    known = np.concatenate([totals, _rows(edge, count)])
+    # A block's edges ascend, so those of one context stand together.
+    node, asked = _node(known["edge"]), _node(rows["edge"])
+    new = np.r_[True, (asked[1:] != asked[:-1]) | (block[1:] != block[:-1])]
+    asked, block = asked[new], block[new]
+    first = np.searchsorted(node, asked, "left")
+    n = np.searchsorted(node, asked, "right") - first
     at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    answers = blocks.answer(_rows(_gathered(key[at]), symbol[at], count[at]), np.repeat(asked["block"].to_numpy(), n))
-    totals = pa.table({"block": pa.array([_TOTALS], pa.int32()),
-                       "rows": pa.array([f"{n_words} {n_distinct}".encode()], pa.binary())})
-    return pa.concat_tables([answers, totals])
+    return blocks.answer(known[at], np.repeat(block, n))
 
 
 class Trie:
@@ -176,9 +165,8 @@ class Trie:
 
     def __init__(self, rows: np.ndarray, orders: tuple[int, ...]):
         self.orders = orders
-        edge = (rows["key"] << np.uint64(8)) | rows["symbol"]
-        by = np.argsort(edge)
-        self.edge, self.count = edge[by], rows["count"][by].astype(np.float64)
+        by = np.argsort(rows["edge"])
+        self.edge, self.count = rows["edge"][by], rows["count"][by].astype(np.float64)
         node = self.edge >> np.uint64(8)
         start = np.flatnonzero(np.r_[True, node[1:] != node[:-1]]) if len(node) else np.zeros(0, np.int64)
         self.node = node[start]
@@ -224,13 +212,14 @@ class Trie:
 def score(table: pa.Table, answers: pa.Table, orders: tuple[int, ...]) -> pa.Table:
     """Score a block's documents with the counts fetched for it."""
     rows, _ = blocks.unpack(answers, _ROW)
-    is_word = rows["key"] >= _WORD
-    known, trie = rows[is_word], Trie(rows[~is_word], orders)
-    known = known[np.argsort(known["key"])]
+    is_word, is_total = rows["edge"] >= _WORD, rows["edge"] <= _DISTINCT
+    tokens, distinct = (int(rows["count"][rows["edge"] == kind].sum()) for kind in (_TOKENS, _DISTINCT))
+    known, trie = rows[is_word], Trie(rows[~is_word & ~is_total], orders)
+    known = known[np.argsort(known["edge"])]
 
     def logs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(known["key"], keys), max(len(known) - 1, 0))
-        count = np.where(known["key"][at] == keys, known["count"][at], 0) if len(known) else np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(known["edge"], keys), max(len(known) - 1, 0))
+        count = np.where(known["edge"][at] == keys, known["count"][at], 0) if len(known) else np.zeros(len(keys))
         return np.log10(count + SMOOTHING), count > 0
 
     (end_log,), (end_known,) = logs(np.array([_WORD]))
@@ -243,12 +232,13 @@ def score(table: pa.Table, answers: pa.Table, orders: tuple[int, ...]) -> pa.Tab
         word_log, word_known = logs(unique)
         text = words.texts
         gram, per_text = _grams(*_stream(data, words, orders[0]), orders[0])
-        n = len(per_text)
+        n, n_tokens = len(per_text), words.per_text + 1
+        word_logs = np.bincount(text, word_log[codes], n) + end_log
         out.append(pa.table({
             "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
-            "n_tokens": words.per_text + 1,
+            "n_tokens": n_tokens,
             "n_known": np.bincount(text, word_known[codes], n).astype(np.int64) + int(end_known),
-            "word_logs": np.bincount(text, word_log[codes], n) + end_log,
+            "train_tokens": np.full(n, tokens), "base_score": word_logs - n_tokens * np.log10(tokens + SMOOTHING * (distinct + 1)),
             "score": _summed_scores(gram, per_text, trie.log10),
         }))
     return pa.concat_tables(out)
@@ -268,12 +258,4 @@ def score_documents(documents: DataFrame, held_out: Column, orders: tuple[int, .
     """
     docs, count = blocks.in_blocks(documents, "doc_id", "text", held_out.alias("held_out"))
     answers = blocks.ask(docs, lambda t: request(t, count, orders), reply)
-    scored = blocks.with_answers(docs, answers.where(F.col("block") != _TOTALS), lambda t, a: score(t, a, orders), SCORES)
-    number = lambda at: F.split(F.col("rows").cast("string"), " ")[at].cast("long")
-    totals = answers.where(F.col("block") == _TOTALS).agg(
-        F.coalesce(F.sum(number(0)), F.lit(0)).alias("train_tokens"),
-        F.coalesce(F.sum(number(1)), F.lit(0)).alias("distinct_tokens"))
-    base = F.col("word_logs") - F.col("n_tokens") * F.log10(
-        F.col("train_tokens") + SMOOTHING * (F.col("distinct_tokens") + 1))
-    return scored.join(F.broadcast(totals)).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", base.alias("base_score"), "score")
+    return blocks.with_answers(docs, answers, lambda t, a: score(t, a, orders), SCORES)
