@@ -72,6 +72,19 @@ def _from_planes(value: bytes, dtype: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
+def squeezed(table: pa.Table) -> pa.Table:
+    """The same with compressed ``rows``, for large requests and answers; :func:`unsqueezed` gives them back."""
+    codec = pa.Codec("zstd", 1)
+    rows = [len(v).to_bytes(8) + codec.compress(v, asbytes=True) for v in table.column("rows").to_pylist()]
+    return table.set_column(table.schema.get_field_index("rows"), "rows", pa.array(rows, pa.binary()))
+
+
+def unsqueezed(table: pa.Table) -> pa.Table:
+    codec = pa.Codec("zstd")
+    rows = [codec.decompress(v[8:], int.from_bytes(v[:8]), asbytes=True) for v in table.column("rows").to_pylist()]
+    return table.set_column(table.schema.get_field_index("rows"), "rows", pa.array(rows, pa.binary()))
+
+
 def unpack(table: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All packed rows of a table end to end, and the block that each came from."""
     pieces = [_from_planes(value, dtype) for value in table.column("rows").to_pylist() if value]

@@ -28,6 +28,8 @@ from topiclake.llm.textarrays import Words, find_words, lower_ascii, mix, text_b
 
 #: Bytes of context, from the longest to none. At most six, so that a context and its next byte fit one integer.
 ORDERS = (6, 4, 2, 1, 0)
+#: Text bytes per block. What a block asks for takes about ten times as much.
+BLOCK_BYTES = 8 << 20
 #: Added to each word count in the unigram baseline.
 SMOOTHING = 0.1
 
@@ -128,7 +130,7 @@ def request(table: pa.Table, parts: int, orders: tuple[int, ...]) -> pa.Table:
     rows = np.concatenate([np.zeros(parts, _ROW), *rows[-3::-1], *rows[-2:]])
     part = blocks.key_range(mix(_node(rows["edge"])), parts)
     part[:parts] = np.arange(parts)
-    return blocks.pack(rows, table.column("block")[0].as_py(), parts, part)
+    return blocks.squeezed(blocks.pack(rows, table.column("block")[0].as_py(), parts, part))
 
 
 def _node(edge: np.ndarray) -> np.ndarray:
@@ -144,7 +146,7 @@ def _rows(edge: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 def reply(table: pa.Table) -> pa.Table:
     """Add up what all blocks counted; give each block all symbols after the contexts it holds."""
-    rows, block = blocks.unpack(table, _ROW)
+    rows, block = blocks.unpack(blocks.unsqueezed(table), _ROW)
     edge, count = _summed(rows["edge"], rows["count"])
     edge, count = edge[count > 0], count[count > 0]
     is_word = edge >= _WORD
@@ -157,7 +159,7 @@ def reply(table: pa.Table) -> pa.Table:
     first = np.searchsorted(node, asked, "left")
     n = np.searchsorted(node, asked, "right") - first
     at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    return blocks.answer(known[at], np.repeat(block, n))
+    return blocks.squeezed(blocks.answer(known[at], np.repeat(block, n)))
 
 
 class Trie:
@@ -211,7 +213,7 @@ class Trie:
 
 def score(table: pa.Table, answers: pa.Table, orders: tuple[int, ...]) -> pa.Table:
     """Score a block's documents with the counts fetched for it."""
-    rows, _ = blocks.unpack(answers, _ROW)
+    rows, _ = blocks.unpack(blocks.unsqueezed(answers), _ROW)
     is_word, is_total = rows["edge"] >= _WORD, rows["edge"] <= _DISTINCT
     tokens, distinct = (int(rows["count"][rows["edge"] == kind].sum()) for kind in (_TOKENS, _DISTINCT))
     known, trie = rows[is_word], Trie(rows[~is_word & ~is_total], orders)
@@ -256,6 +258,6 @@ def score_documents(documents: DataFrame, held_out: Column, orders: tuple[int, .
     table gives an empty result. Without training documents every byte costs
     log10(256).
     """
-    docs, count = blocks.in_blocks(documents, "doc_id", "text", held_out.alias("held_out"))
+    docs, count = blocks.in_blocks(documents, "doc_id", "text", held_out.alias("held_out"), block_bytes=BLOCK_BYTES)
     answers = blocks.ask(docs, lambda t: request(t, count, orders), reply)
     return blocks.with_answers(docs, answers, lambda t, a: score(t, a, orders), SCORES)
