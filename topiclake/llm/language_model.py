@@ -27,7 +27,7 @@ from topiclake.llm import blocks
 from topiclake.llm.textarrays import Words, find_words, lower_ascii, mix, text_bytes
 
 #: Bytes of context, from the longest to none. At most six, so that a context and its next byte fit one integer.
-ORDERS = (6, 4, 2, 1, 0)
+ORDERS = (6, 3, 1, 0)
 #: Text bytes per block. What a block asks for takes about ten times as much.
 BLOCK_BYTES = 8 << 20
 #: Added to each word count in the unigram baseline.
