@@ -3,15 +3,14 @@
 A user's record on a tag is the number of questions with that tag whose accepted
 answer is theirs; their points for a question add up their records on its tags.
 Joining questions with the records of their tags would pair every question of a
-common tag with every expert on it. Three facts avoid that, and keep the result exact:
+common tag with every expert on it. Two facts avoid that, and keep the result exact:
 
 * Points depend on the tags alone, so each distinct tag set is ranked once.
-* A user who has a record on only one tag of a set can be among its best only when
-  they are among the best of that tag. These *leaders* are few rows per tag.
-* Anyone else has records on two tags or more, each at most that of the tag's last
-  leader. They matter only if the sum can reach the set's last place so far. Most
-  sets rule everyone out that way; for the others, only records above the remaining
-  bound are read, and none of the set's most common tag.
+* A user who has records on some tags of a set, and on no others of it, can be among
+  its best only when they are among the best of those with records on all these tags.
+  So the best of every subset that occurs are found once, and a set compares the few
+  best of its subsets. The work grows with the subsets that each user has, not with
+  sets times experts.
 """
 
 from __future__ import annotations
@@ -26,6 +25,8 @@ from topiclake.operators.posts import QUESTION, current_versions, of_type
 from topiclake.sources.lake import checkpoint_table
 
 COLUMNS = ["PostTypeId", "OwnerUserId", "ParentId", "AcceptedAnswerId", "Tags"]
+#: Tag sets up to this size are ranked by their subsets, of which a set of n tags has 2^n - 1.
+SUBSET_TAGS = 6
 
 
 def answer_records(questions: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -36,47 +37,60 @@ def answer_records(questions: DataFrame, posts: DataFrame, users: DataFrame) ->
     return records.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
 
 
-def _points(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """``tags, user_id, points`` for pairs of a tag set and a user."""
-    each = pairs.select("tags", "user_id", F.explode("tags").alias("tag"))
-    return each.join(records, ["user_id", "tag"]).groupBy("tags", "user_id").agg(F.sum("n").alias("points"))
+def _subsets(tags: str):
+    """All subsets of a sorted array of tags but the empty one, each sorted."""
+    return F.expr(f"transform(sequence(1, shiftleft(1, size({tags})) - 1), m -> filter({tags}, (t, i) -> (shiftright(m, i) & 1) = 1))")
 
 
-def _level(n):
-    """Records of similar size share a level, so that a bound selects few join keys."""
-    return F.floor(F.log2(n)).cast("int")
+def _extended(held: DataFrame, records: DataFrame, longer: DataFrame) -> DataFrame:
+    """``subset, user_id, points`` with one more tag, for ``longer`` subsets in which the user has a record on all.
+
+    ``longer`` holds ``subset, tag``: a subset and the tag that may follow it. Each row looks
+    for that tag among the user's own or among those that may follow, whichever are fewer.
+    """
+    own = records.groupBy("user_id").agg(F.count(F.lit(1)).alias("own"))
+    choices = longer.groupBy("subset").agg(F.count(F.lit(1)).alias("choices"))
+    rows = held.join(choices, "subset").join(own, "user_id")
+    by_user = rows.where(F.col("own") <= F.col("choices")).join(records, "user_id")
+    by_user = by_user.where(F.col("tag") > F.element_at("subset", -1)).join(longer, ["subset", "tag"], "left_semi")
+    by_subset = rows.where(F.col("own") > F.col("choices")).join(longer, "subset").join(records, ["user_id", "tag"])
+    return by_user.unionByName(by_subset).select(
+        F.array_append("subset", F.col("tag")).alias("subset"), "user_id", (F.col("points") + F.col("n")).alias("points")
+    )
 
 
 def best_users(tag_sets: DataFrame, records: DataFrame, k: int) -> DataFrame:
     """``tags, user_id, points, rank``: the ``k`` users with the most points for each distinct set in ``tags``.
 
-    Ties go to the lower user id.
+    Ties go to the lower user id. Sets of more than ``SUBSET_TAGS`` tags add up every record on their tags.
     """
-    in_tag = F.row_number().over(Window.partitionBy("tag").orderBy(F.desc("n"), "user_id"))
-    leaders = records.withColumn("place", in_tag).where(F.col("place") <= k)
-    # The most that anyone but a leader can have on a tag: 0 when all its users are leaders.
-    rest = leaders.where(F.col("place") == k).select("tag", F.col("n").alias("most"))
-    sizes = records.groupBy("tag").agg(F.count(F.lit(1)).alias("users")).join(rest, "tag")
-    by_tag = tag_sets.select("tags", F.explode("tags").alias("tag"))
-    led = _points(by_tag.join(leaders, "tag").select("tags", "user_id").distinct(), records)
-
+    spark = records.sparkSession
+    folder = storage.new_run_folder(spark, storage.shared_root(spark), "best-users")
+    short = F.size("tags") <= SUBSET_TAGS
+    parts = tag_sets.where(short).withColumn("sorted", F.array_sort("tags")).select("tags", F.explode(_subsets("sorted")).alias("subset"))
+    parts = checkpoint_table(parts, f"{folder}/parts", persist=False)
+    subsets = parts.select("subset").distinct()
+
+    best_of = Window.partitionBy("subset").orderBy(F.desc("points"), "user_id")
+    held = records.select(F.array("tag").alias("subset"), "user_id", F.col("n").alias("points")).join(subsets, "subset", "left_semi")
+    leaders = []
+    for size in range(1, (parts.agg(F.max(F.size("subset"))).first()[0] or 0) + 1):
+        if size > 1:
+            longer = subsets.where(F.size("subset") == size).select(
+                F.slice("subset", 1, size - 1).alias("subset"), F.element_at("subset", -1).alias("tag")
+            )
+            held = _extended(held, records, longer)
+        held = checkpoint_table(held, f"{folder}/held-{size}", persist=False)
+        leaders.append(held.withColumn("place", F.row_number().over(best_of)).where(F.col("place") <= k))
+
+    every = tag_sets.where(~short).select("tags", F.explode("tags").alias("tag")).join(records, "tag")
+    found = every.groupBy("tags", "user_id").agg(F.sum("n").alias("points"))
+    for best in leaders:
+        found = found.unionByName(parts.join(best, "subset").select("tags", "user_id", "points"))
+    # A user can lead several subsets of a set: the largest has all their points.
+    found = found.groupBy("tags", "user_id").agg(F.max("points").alias("points"))
     in_set = Window.partitionBy("tags").orderBy(F.desc("points"), "user_id")
-    last_place = led.withColumn("place", F.row_number().over(in_set)).where(F.col("place") == k).select("tags", F.col("points").alias("needed"))
-    in_tags = Window.partitionBy("tags")
-    open_tags = (
-        by_tag.join(sizes, "tag")
-        .withColumn("all_most", F.sum("most").over(in_tags))
-        .withColumn("size_rank", F.row_number().over(in_tags.orderBy(F.desc("users"), "tag")))
-        .where(F.col("size_rank") > 1)
-        .join(last_place, "tags")
-        .withColumn("least", F.greatest(F.lit(1), F.col("needed") - F.col("all_most") + F.col("most")))
-        .where(F.col("least") <= F.col("most"))
-        .select("tags", "tag", "least", F.explode(F.sequence(_level("least"), _level("most"))).alias("level"))
-    )
-    others = open_tags.join(records.withColumn("level", _level("n")), ["tag", "level"]).where(F.col("n") >= F.col("least"))
-    others = others.select("tags", "user_id").distinct().join(led, ["tags", "user_id"], "left_anti")
-    ranked = led.unionByName(_points(others, records)).withColumn("rank", F.row_number().over(in_set))
-    return ranked.where(F.col("rank") <= k)
+    return found.withColumn("rank", F.row_number().over(in_set)).where(F.col("rank") <= k)
 
 
 def route_questions(posts: DataFrame, post_types: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
