@@ -19,6 +19,27 @@ def test_documents_with_equal_terms_are_computed_once():
     assert sorted(zip(*examples.tolist())) == [(0, 0, 2), (0, 1, 1), (1, 0, 1)]
 
 
+def test_common_and_rare_terms_give_the_gradient_of_single_examples():
+    rng = np.random.default_rng(3)
+    n_terms, n_labels, features, labels, rows = 40, 5, [], [], []
+    for i in range(100):  # term 0 is in every document, the others in few; documents 0 to 4 have no other
+        terms = np.unique([0, *rng.choice(np.arange(1, n_terms), size=min(i // 5, 2))])
+        counts = rng.integers(1, 4, size=len(terms)).astype(float)
+        own = rng.choice(n_labels, size=1 + i % 2, replace=False).tolist()
+        rows.append((SparseVector(n_terms, terms, counts), own))
+        features += [rows[-1][0].toArray()] * len(own)
+        labels += own
+    coefficients = rng.normal(size=(n_terms + 1, n_labels))
+    packed = list(regression.blocks(rows, {i: i for i in range(n_labels)}))
+    [found] = regression._loss_and_gradient(packed, coefficients)
+
+    x = np.hstack([features, np.ones((len(features), 1))])
+    odds = np.exp(x @ coefficients)
+    p = odds / odds.sum(axis=1, keepdims=True)
+    loss = -np.log(p[np.arange(len(labels)), labels]).sum()
+    np.testing.assert_allclose(found, [*(x.T @ (p - np.eye(n_labels)[labels])).ravel(), loss], atol=1e-9)
+
+
 def test_the_fit_equals_one_row_per_example(spark, monkeypatch):
     """Documents with up to three tags give the coefficients that single examples give."""
     rng = np.random.default_rng(7)

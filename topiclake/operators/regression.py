@@ -18,6 +18,7 @@ import math
 import uuid
 from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark import RDD, SparkContext
@@ -28,6 +29,8 @@ from pyspark.ml.wrapper import JavaWrapper
 
 #: Documents with different terms in one block.
 BLOCK_ROWS = 8192
+#: Terms in more than one of so many documents of a block count as common there.
+COMMON = 16
 #: Corrections that L-BFGS keeps, and evaluations that one of its line searches may use per phase.
 MEMORY = 10
 SEARCH_STEPS = 10
@@ -70,18 +73,33 @@ def _moments(packed: Iterable[tuple], n_terms: int) -> Iterator[np.ndarray]:
 
 
 def _loss_and_gradient(packed: Iterable[tuple], coefficients: np.ndarray) -> Iterator[np.ndarray]:
-    """Summed log loss and its gradient for ``coefficients`` (terms, then intercepts, by label), loss last."""
+    """Summed log loss and its gradient for ``coefficients`` (terms, then intercepts, by label), loss last.
+
+    Terms that many documents of a block have are multiplied as one dense matrix, which
+    reads their coefficients and scores once; the others document by document and term by term.
+    """
     weights, intercepts = coefficients[:-1], coefficients[-1]
     result = np.zeros(coefficients.size + 1)
     gradient = result[:-1].reshape(coefficients.shape)
     for starts, terms, counts, order, (row, label, n) in packed:
         size = len(starts) - 1
-        scores = np.empty((size, len(intercepts)))
-        ends = starts.tolist()
+        documents = np.repeat(np.arange(size), np.diff(starts))
+        common = np.flatnonzero(np.bincount(terms, minlength=len(weights)) * COMMON > size)
+        column = np.full(len(weights), -1)
+        column[common] = np.arange(len(common))
+        column = column[terms]
+        rare = column < 0
+        dense = np.zeros((size, len(common)))
+        dense[documents[~rare], column[~rare]] = counts[~rare]
+
+        scores = dense @ weights[common]
+        scores += intercepts
+        ends = np.concatenate([[0], np.cumsum(rare)])[starts].tolist()
+        rare_terms, rare_counts = terms[rare], counts[rare]
         for i in range(size):
             a, b = ends[i], ends[i + 1]
-            np.dot(counts[a:b], weights.take(terms[a:b], axis=0), out=scores[i])
-        scores += intercepts
+            if a < b:
+                scores[i] += np.dot(rare_counts[a:b], weights.take(rare_terms[a:b], axis=0))
         scores -= scores.max(axis=1, keepdims=True)
         examples = np.bincount(row, n, size)
         result[-1] -= scores[row, label] @ n
@@ -90,7 +108,10 @@ def _loss_and_gradient(packed: Iterable[tuple], coefficients: np.ndarray) -> Ite
         result[-1] += np.log(norm) @ examples
         scores *= (examples / norm)[:, None]
         scores[row, label] -= n
-        by_term, documents = counts[order], np.repeat(np.arange(size), np.diff(starts))[order]
+
+        gradient[common] += dense.T @ scores
+        order = order[rare[order]]
+        by_term, documents = counts[order], documents[order]
         present, first = np.unique(terms[order], return_index=True)
         ends = [*first.tolist(), len(order)]
         for i, term in enumerate(present.tolist()):
@@ -104,7 +125,8 @@ def _total(partial: RDD, slices: int) -> np.ndarray:
     """The sum of one array per partition, added up in slices so that no task or driver meets all of them."""
     if slices == 1:
         return partial.first()
-    parts = partial.flatMap(lambda a: enumerate(np.array_split(a, slices))).reduceByKey(np.add, slices)
+    dealt = partial.flatMap(lambda a: enumerate(np.array_split(a, slices))).partitionBy(slices, int)
+    parts = dealt.mapPartitionsWithIndex(lambda i, rows: [(i, reduce(np.add, (part for _, part in rows)))])
     total = np.concatenate([part for _, part in sorted(parts.collect(), key=lambda p: p[0])])
     # Every evaluation shuffles dense gradients: free their files now, not at some later collection.
     parts._jrdd.rdd().cleanShuffleDependencies(False)
@@ -189,15 +211,16 @@ def minimize(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.n
 def _direction(steps: Iterable[tuple[np.ndarray, np.ndarray]], gradient: np.ndarray) -> np.ndarray:
     """The downhill direction by the latest steps and gradient changes, newest first."""
     direction, used = -gradient, []
+    scaled = np.empty_like(direction)  # reused: these vectors are as large as the model
     for step, change in steps:
         curvature = step @ change
         along = (step @ direction) / curvature
-        direction -= along * change
+        direction -= np.multiply(change, along, out=scaled)
         used.append((step, change, curvature, along))
     if used:
         direction *= used[0][2] / (used[0][1] @ used[0][1])
     for step, change, curvature, along in reversed(used):
-        direction += (along - (change @ direction) / curvature) * step
+        direction += np.multiply(step, along - (change @ direction) / curvature, out=scaled)
     return direction
 
 
