@@ -40,6 +40,43 @@ def test_common_and_rare_terms_give_the_gradient_of_single_examples():
     np.testing.assert_allclose(found, [*(x.T @ (p - np.eye(n_labels)[labels])).ravel(), loss], atol=1e-9)
 
 
+def test_rows_with_equally_many_entries_are_multiplied_together(monkeypatch):
+    monkeypatch.setattr(regression, "CACHED_ROWS", 6)
+    rng = np.random.default_rng(5)
+    lengths = np.array([0, 2, 9, 2, 0, 2, 2, 1, 9])
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    index, counts, source = rng.integers(0, 7, ends[-1]), rng.random(ends[-1]), rng.random((7, 3))
+    calls, multiply = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda *a: calls.append(a) or multiply(*a))
+    target = np.ones((len(lengths), 3))
+    regression._add_products(target, ends, index, counts, source)
+    expected = [1 + counts[a:b] @ source[index[a:b]] for a, b in zip(ends, ends[1:])]
+    np.testing.assert_allclose(target, expected)
+    assert len(calls) == 5  # one of length 1, two for the four of length 2, and each of length 9
+
+
+def test_directions_follow_the_latest_corrections_only(monkeypatch):
+    """The direction is the one of the two loops over steps and gradient changes, newest first and back."""
+    monkeypatch.setattr(regression, "CHUNK", 4)
+    rng = np.random.default_rng(9)
+    curvature = np.diag(rng.uniform(1, 5, size=15))
+    history, x = regression._History(15), rng.normal(size=15)
+    pairs = []
+    for _ in range(regression.MEMORY + 3):
+        new_x = x + rng.normal(size=15)
+        history.add(x, new_x, curvature @ x, curvature @ new_x)
+        pairs = [(new_x - x, curvature @ (new_x - x)), *pairs][: regression.MEMORY]
+        x = new_x
+        expected, along = -(curvature @ x), []
+        for step, change in pairs:
+            along.append(step @ expected / (step @ change))
+            expected = expected - along[-1] * change
+        expected *= pairs[0][0] @ pairs[0][1] / (pairs[0][1] @ pairs[0][1])
+        for (step, change), a in reversed(list(zip(pairs, along))):
+            expected = expected + step * (a - change @ expected / (step @ change))
+        np.testing.assert_allclose(history.direction(curvature @ x), expected, atol=1e-9)
+
+
 def test_the_fit_equals_one_row_per_example(spark, monkeypatch):
     """Documents with up to three tags give the coefficients that single examples give."""
     rng = np.random.default_rng(7)

@@ -30,10 +30,14 @@ from pyspark.ml.wrapper import JavaWrapper
 #: Documents with different terms in one block.
 BLOCK_ROWS = 8192
 #: Terms in more than one of so many documents of a block count as common there.
-COMMON = 16
+COMMON = 32
+#: Rows of coefficients or scores that are gathered at a time.
+CACHED_ROWS = 256
 #: Corrections that L-BFGS keeps, and evaluations that one of its line searches may use per phase.
 MEMORY = 10
 SEARCH_STEPS = 10
+#: Coefficients that are multiplied with all corrections at a time.
+CHUNK = 1 << 14
 
 
 def blocks(rows: Iterable, numbers: dict[str, int]) -> Iterator[tuple]:
@@ -72,11 +76,27 @@ def _moments(packed: Iterable[tuple], n_terms: int) -> Iterator[np.ndarray]:
     yield total.ravel()
 
 
+def _add_products(target: np.ndarray, ends: np.ndarray, index: np.ndarray, counts: np.ndarray, source: np.ndarray) -> None:
+    """Add to row ``i`` of ``target`` its entries, ``ends[i]`` to ``ends[i + 1]``: rows ``index`` of ``source`` times ``counts``.
+
+    Rows with equally many entries are multiplied together, a few at a time so that they stay in the cache.
+    """
+    lengths = np.diff(ends)
+    rows = np.argsort(lengths, kind="stable")
+    found, first = np.unique(lengths[rows], return_index=True)
+    for length, same in zip(found.tolist(), np.split(rows, first[1:]), strict=True):
+        step = max(1, CACHED_ROWS // max(length, 1))
+        for i in range(0, len(same) if length else 0, step):
+            some = same[i : i + step]
+            entries = ends[some, None] + np.arange(length)
+            target[some] += np.matmul(counts[entries][:, None], source.take(index[entries], axis=0))[:, 0]
+
+
 def _loss_and_gradient(packed: Iterable[tuple], coefficients: np.ndarray) -> Iterator[np.ndarray]:
     """Summed log loss and its gradient for ``coefficients`` (terms, then intercepts, by label), loss last.
 
     Terms that many documents of a block have are multiplied as one dense matrix, which
-    reads their coefficients and scores once; the others document by document and term by term.
+    reads their coefficients and scores once; the others by their entries.
     """
     weights, intercepts = coefficients[:-1], coefficients[-1]
     result = np.zeros(coefficients.size + 1)
@@ -94,12 +114,7 @@ def _loss_and_gradient(packed: Iterable[tuple], coefficients: np.ndarray) -> Ite
 
         scores = dense @ weights[common]
         scores += intercepts
-        ends = np.concatenate([[0], np.cumsum(rare)])[starts].tolist()
-        rare_terms, rare_counts = terms[rare], counts[rare]
-        for i in range(size):
-            a, b = ends[i], ends[i + 1]
-            if a < b:
-                scores[i] += np.dot(rare_counts[a:b], weights.take(rare_terms[a:b], axis=0))
+        _add_products(scores, np.concatenate([[0], np.cumsum(rare)])[starts], terms[rare], counts[rare], weights)
         scores -= scores.max(axis=1, keepdims=True)
         examples = np.bincount(row, n, size)
         result[-1] -= scores[row, label] @ n
@@ -111,12 +126,8 @@ def _loss_and_gradient(packed: Iterable[tuple], coefficients: np.ndarray) -> Ite
 
         gradient[common] += dense.T @ scores
         order = order[rare[order]]
-        by_term, documents = counts[order], documents[order]
-        present, first = np.unique(terms[order], return_index=True)
-        ends = [*first.tolist(), len(order)]
-        for i, term in enumerate(present.tolist()):
-            a, b = ends[i], ends[i + 1]
-            gradient[term] += by_term[a:b] @ scores.take(documents[a:b], axis=0)
+        ends = np.concatenate([[0], np.cumsum(np.bincount(terms[order], minlength=len(weights)))])
+        _add_products(gradient, ends, documents[order], counts[order], scores)
         gradient[-1] += scores.sum(axis=0)
     yield result
 
@@ -149,12 +160,20 @@ def fit(packed: RDD, label_counts: list[int], idf: np.ndarray, max_iter: int, to
 
     def evaluate(x: np.ndarray) -> tuple[float, np.ndarray]:
         x = x.reshape(n_terms + 1, n_labels)
-        sent = spark.broadcast(np.vstack([x[:-1] * scale, x[-1] - (x[:-1] * centre).sum(axis=0)]))
+        coefficients = np.empty_like(x)
+        np.multiply(x[:-1], scale, out=coefficients[:-1])
+        coefficients[-1] = x[-1] - centre[:, 0] @ x[:-1]
+        sent = spark.broadcast(coefficients)
         total = _total(packed.mapPartitions(lambda p: _loss_and_gradient(p, sent.value)), slices) / n
         sent.destroy()
         gradient = total[:-1].reshape(x.shape)
-        gradient[:-1] = gradient[:-1] * scale - centre * gradient[-1] + penalty * x[:-1]
-        return total[-1] + 0.5 * float((penalty * x[:-1] ** 2).sum()), gradient.ravel()
+        gradient[:-1] *= scale
+        gradient[:-1] -= centre * gradient[-1]
+        if not reg_param:
+            return total[-1], gradient.ravel()
+        pull = penalty * x[:-1]
+        gradient[:-1] += pull
+        return total[-1] + 0.5 * float((pull * x[:-1]).sum()), gradient.ravel()
 
     start = np.zeros((n_terms + 1, n_labels))
     start[-1] = np.log1p(label_counts)
@@ -187,19 +206,18 @@ def minimize(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.n
     """
     value, gradient = evaluate(x)
     first, recent = abs(value), deque([math.inf], maxlen=20)
-    steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=MEMORY)
-    done = 0
+    history, done = _History(len(x)), 0
     while done < max_iter and np.linalg.norm(gradient) > max(tol * abs(value), 1e-8):
-        direction = _direction(steps, gradient)
+        direction = history.direction(gradient)
         try:
             length = 1.0 if done else 1.0 / np.linalg.norm(direction)
             new_x, new_value, new_gradient = _search(evaluate, x, value, gradient, direction, length)
         except SearchFailed:
-            if not steps:
+            if not history.places:
                 break
-            steps.clear()
+            history.places.clear()
             continue
-        steps.appendleft((new_x - x, new_gradient - gradient))
+        history.add(x, new_x, gradient, new_gradient)
         x, value, gradient = new_x, new_value, new_gradient
         done += 1
         recent.append(value)
@@ -208,20 +226,49 @@ def minimize(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.n
     return x
 
 
-def _direction(steps: Iterable[tuple[np.ndarray, np.ndarray]], gradient: np.ndarray) -> np.ndarray:
-    """The downhill direction by the latest steps and gradient changes, newest first."""
-    direction, used = -gradient, []
-    scaled = np.empty_like(direction)  # reused: these vectors are as large as the model
-    for step, change in steps:
-        curvature = step @ change
-        along = (step @ direction) / curvature
-        direction -= np.multiply(change, along, out=scaled)
-        used.append((step, change, curvature, along))
-    if used:
-        direction *= used[0][2] / (used[0][1] @ used[0][1])
-    for step, change, curvature, along in reversed(used):
-        direction += np.multiply(step, along - (change @ direction) / curvature, out=scaled)
-    return direction
+class _History:
+    """The latest steps and the gradient changes along them.
+
+    Their products with each other and with the gradient are found in one pass over them, and the next
+    direction is one weighted sum of them, as every vector is as large as the model.
+    """
+
+    def __init__(self, size: int):
+        self.vectors = np.zeros((2 * MEMORY, size))  # steps, then changes
+        self.products = np.zeros((2 * MEMORY, 2 * MEMORY))
+        self.places: deque[int] = deque(maxlen=MEMORY)  # newest first
+
+    def add(self, x: np.ndarray, new_x: np.ndarray, gradient: np.ndarray, new_gradient: np.ndarray) -> None:
+        place = (self.places[0] + 1) % MEMORY if self.places else 0
+        np.subtract(new_x, x, out=self.vectors[place])
+        np.subtract(new_gradient, gradient, out=self.vectors[place + MEMORY])
+        self.places.appendleft(place)
+
+    def direction(self, gradient: np.ndarray) -> np.ndarray:
+        """The downhill direction at ``gradient``, where the latest step ended."""
+        if not self.places:
+            return -gradient
+        newest = self.places[0]
+        latest = [self.vectors[newest], self.vectors[newest + MEMORY], gradient]
+        found = np.zeros((2 * MEMORY, 3))
+        for i in range(0, len(gradient), CHUNK):
+            found += self.vectors[:, i : i + CHUNK] @ np.stack([v[i : i + CHUNK] for v in latest], axis=1)
+        for i, products in ((newest, found[:, 0]), (newest + MEMORY, found[:, 1])):
+            self.products[i] = self.products[:, i] = products
+        slopes = found[:, 2]
+        # The direction is shares @ vectors - scale * gradient.
+        shares, scale, along = np.zeros(2 * MEMORY), 1.0, {}
+        for i in self.places:
+            along[i] = (self.products[i] @ shares - slopes[i]) / self.products[i, i + MEMORY]
+            shares[i + MEMORY] -= along[i]
+        scale = self.products[newest, newest + MEMORY] / self.products[newest + MEMORY, newest + MEMORY]
+        shares *= scale
+        for i in reversed(self.places):
+            change_along = self.products[i + MEMORY] @ shares - scale * slopes[i + MEMORY]
+            shares[i] += along[i] - change_along / self.products[i, i + MEMORY]
+        result = shares @ self.vectors
+        result -= scale * gradient
+        return result
 
 
 def _search(evaluate, x, value, gradient, direction, length):
